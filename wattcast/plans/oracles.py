@@ -1,0 +1,19 @@
+"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+
+Each ``sql/<query>.sql`` file computes the same rows as the job of that name
+directly from the landed tables, registered as views under their table names.
+The test suite runs both and compares them.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    folder = resources.files("wattcast.plans") / "sql"
+    return {
+        f.name[: -len(".sql")]: f.read_text(encoding="utf-8")
+        for f in sorted(folder.iterdir(), key=lambda p: p.name)
+        if f.name.endswith(".sql")
+    }
