@@ -35,7 +35,9 @@ def _expand(name: str, raw: dict[str, str], seen: tuple[str, ...] = ()) -> str:
         if d in seen:
             raise ValueError(f"circular reference SQL: {seen + (d,)}")
         ctes.append(f"{d} AS (\n{_expand(d, raw, seen + (name,))}\n)")
-    body = USES.sub("", text).strip()
+    body = "\n".join(
+        line for line in USES.sub("", text).splitlines() if not line.lstrip().startswith("--")
+    ).strip()
     head = "WITH " + ",\n".join(ctes)
     if body[:4].upper() == "WITH":
         return head + ",\n" + body[4:].lstrip()

@@ -9,7 +9,8 @@ WITH p AS (
   FROM p
 ), items AS (
   SELECT page_id, CAST(u.pos - 1 AS INTEGER) AS position, u.item
-  FROM pages, unnest(CAST(items AS STRUCT(datetime_beginning_ept VARCHAR, mw VARCHAR)[])) WITH ORDINALITY AS u(item, pos)
+  FROM pages, unnest(CAST(items AS STRUCT(datetime_beginning_ept VARCHAR, datetime_beginning_utc VARCHAR,
+              load_area VARCHAR, zone VARCHAR, mw VARCHAR, is_verified VARCHAR)[])) WITH ORDINALITY AS u(item, pos)
   WHERE reason IS NULL
 )
 SELECT page_id, CAST(NULL AS INTEGER) AS position, reason FROM pages WHERE reason IS NOT NULL
