@@ -12,6 +12,9 @@ from __future__ import annotations
 import re
 from importlib import resources
 
+# Files that only serve as building blocks of other files; no job has their name.
+PARTS = ("feed_items",)
+
 USES = re.compile(r"^--\s*uses:\s*(.+)$", re.MULTILINE)
 
 
@@ -46,4 +49,4 @@ def _expand(name: str, raw: dict[str, str], seen: tuple[str, ...] = ()) -> str:
 
 def reference_sql() -> dict[str, str]:
     raw = _raw()
-    return {name: _expand(name, raw) for name in raw}
+    return {name: _expand(name, raw) for name in raw if name not in PARTS}
