@@ -13,7 +13,7 @@ import re
 from importlib import resources
 
 # Files that only serve as building blocks of other files; no job has their name.
-PARTS = ("feed_items",)
+PARTS = ("feed_items", "station_readings")
 
 USES = re.compile(r"^--\s*uses:\s*(.+)$", re.MULTILINE)
 
