@@ -97,11 +97,14 @@ def complete_grid(df: DataFrame, group_keys: Sequence[str], grid: DataFrame, gri
     """Adds a null row for every grid time missing from an existing group.
 
     ``grid`` lists the expected ``time_col`` values per ``grid_join`` key (for
-    example target hours per forecast run); groups come only from ``df``.
-    Rows of ``df`` off the grid are dropped.
+    example the target hours of each forecast run), so each group meets only
+    the hours of its own key; groups come only from ``df``. Rows of ``df`` off
+    the grid are dropped.
     """
+    if not grid_join:
+        raise ValueError("complete_grid needs the key that ties groups to their grid")
     groups = df.select(*group_keys).distinct()
-    expected = groups.join(grid, list(grid_join), "inner") if grid_join else groups.crossJoin(grid)
+    expected = groups.join(grid, list(grid_join), "inner")
     return expected.join(df, list(group_keys) + [time_col], "left")
 
 

@@ -32,14 +32,13 @@ def snapshot(pages: DataFrame, fetch) -> DataFrame:
 
 def completeness(snap: DataFrame, window_start, window_end) -> DataFrame:
     """Actual against expected rows: zones × hours of the local days requested."""
-    spark = snap.sparkSession
-    days = spark.createDataFrame([(window_start, window_end)], "s date, e date").select(F.explode(F.sequence("s", "e")).alias("day"))
-    hours = days.agg(F.sum(local_day_hours("day")).cast("long").alias("hours"))
+    days = F.sequence(F.lit(window_start), F.lit(window_end))
+    hours = F.aggregate(days, F.lit(0).cast("long"), lambda acc, day: acc + local_day_hours(day))
     counts = snap.agg(F.count_distinct("zone").alias("zones"), F.count(F.lit(1)).alias("actual"))
-    return counts.crossJoin(hours).select(
+    return counts.select(
         F.lit(window_start).alias("window_start"), F.lit(window_end).alias("window_end"),
-        "zones", "hours", (F.col("zones") * F.col("hours")).alias("expected"), "actual",
-        (F.col("zones") * F.col("hours") - F.col("actual")).alias("missing"),
+        "zones", hours.alias("hours"), (F.col("zones") * hours).alias("expected"), "actual",
+        (F.col("zones") * hours - F.col("actual")).alias("missing"),
     )
 
 
@@ -105,6 +104,25 @@ def load_history(lines: DataFrame, pages: DataFrame) -> DataFrame:
     return merge_history(history_candidates(lines, pages)).drop("_rank")
 
 
+def history_store(spark: SparkSession, data_dir: str) -> VersionedTable:
+    """The persistent merged history of one data folder (keyed by zone, ts_utc)."""
+    return VersionedTable(spark, job_dir(spark, data_dir, "load_history"))
+
+
+def merged_history(t) -> DataFrame:
+    """The merged load history as last committed by :func:`load_history_upsert`
+    for this data folder, or computed from the tables when nothing has been
+    committed yet.
+
+    Forecast jobs read the committed table rather than deduplicating the whole
+    archive again on every run; the upsert job is what brings new fetches in.
+    """
+    committed = history_store(t.spark, t.base_dir).read()
+    if committed is not None:
+        return committed.select(*HISTORY_COLUMNS)
+    return load_history(t.load_archive, t.load_feed_pages)
+
+
 def daily_peaks(rows: DataFrame) -> DataFrame:
     """Per zone and local date: greatest load, its hour (earliest on ties) and row count."""
     day = rows.withColumn("date", F.to_date("ts_local")).withColumn("hour", F.hour("ts_local").cast("int"))
@@ -169,7 +187,7 @@ def load_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the archive and every feed fetch into the persistent history
     table keyed by (zone, ts_utc) and returns the committed table."""
     t = open_tables(spark, data_dir)
-    table = VersionedTable(spark, job_dir(spark, data_dir, "load_history"))
+    table = history_store(spark, data_dir)
     existing = table.read()
     merged = merge_history(history_candidates(t.load_archive, t.load_feed_pages), existing)
     return table.commit(merged, reads_self=existing is not None).select(*HISTORY_COLUMNS)
