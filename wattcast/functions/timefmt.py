@@ -8,6 +8,8 @@ parse gives null instead of failing the job. Wall clocks are returned as
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,3 +69,13 @@ def local_day_hours(day, tz: str = EASTERN) -> Column:
     start = day_start_instant(day, tz)
     end = day_start_instant(F.date_add(_col(day), 1), tz)
     return ((F.unix_seconds(end) - F.unix_seconds(start)) / 3600).cast("long")
+
+
+def in_years(c, years) -> Column:
+    """``c`` (a date) falls in one of ``years``, written as date ranges so the
+    predicate reaches the Parquet scan instead of staying above it."""
+    cond = None
+    for y in sorted(set(int(v) for v in years)):
+        part = (_col(c) >= F.lit(dt.date(y, 1, 1))) & (_col(c) < F.lit(dt.date(y + 1, 1, 1)))
+        cond = part if cond is None else cond | part
+    return cond if cond is not None else F.lit(False)

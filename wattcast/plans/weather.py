@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.functions.timefmt import SNAPSHOT_TIME, to_wall_clock
+from wattcast.functions.timefmt import SNAPSHOT_TIME, in_years, to_wall_clock
 from wattcast.operators.series import complete_grid, fill_carry, fill_linear, keep_first
 from wattcast.plans.common import job_dir, open_tables, write_csv
 from wattcast.plans.runs import run_as_of, select_run, target_hours, targets
@@ -27,7 +27,7 @@ ZONE_MEASURES = ["temp_mean", "temp_max", "temp_range", "rh_mean", "precip_in",
 
 def history_zone_weather(payloads: DataFrame, roster: DataFrame, years: Sequence[int] = SEASON_YEARS) -> DataFrame:
     """Hourly zone weather for the archived seasons."""
-    chosen = payloads.filter(F.year("start_date").isin(*years))
+    chosen = payloads.filter(in_years("start_date", years))
     return wx.zone_hours(wx.station_hours(chosen, roster))
 
 
@@ -194,7 +194,7 @@ def weather_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     and returns the zone snapshot as read back from its files."""
     t = open_tables(spark, data_dir)
     roster = roster_of(t.anchor_stations)
-    chosen = t.weather_payloads.filter(F.year("start_date").isin(*SEASON_YEARS))
+    chosen = t.weather_payloads.filter(in_years("start_date", SEASON_YEARS))
     stations = wx.station_hours(chosen, roster).checkpoint()
     tag = snapshot_tag(SEASON_YEARS)
     out = job_dir(spark, data_dir, "weather_snapshot", tag)
