@@ -31,10 +31,18 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    back = df.sparkSession.read.parquet(path)
+    # The written schema is given on read so partition values keep their
+    # types (a zone named "123" stays text).
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)
 
 
+def by_zone(df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` partitioned by zone and returns it read back, so that
+    each per-zone model step reads only its own zone's files."""
+    return write_parquet(df, path, ["zone"])
+
+
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("overwrite").option("header", True)
     if partition_by:
