@@ -6,6 +6,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattcast.session import prepare, workspace
 from wattcast.sources.tables import Tables
@@ -48,3 +49,17 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
+
+
+# Largest side, in rows, that a job marks for broadcast itself.
+BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The rows are counted first (reading at most ``max_rows + 1``); a larger
+    input is returned unmarked, so the join falls back to a shuffle join or to
+    whatever adaptive execution picks from its measured size.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

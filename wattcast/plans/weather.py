@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattcast.functions.timefmt import SNAPSHOT_TIME, in_years, to_wall_clock
 from wattcast.operators.series import complete_grid, fill_carry, fill_linear, keep_first
-from wattcast.plans.common import job_dir, open_tables, write_csv
+from wattcast.plans.common import bounded_broadcast, job_dir, open_tables, write_csv
 from wattcast.plans.runs import run_as_of, select_run, target_hours, targets
 from wattcast.sources import weather as wx
 from wattcast.sources.stations import station_roster as roster_of
@@ -38,7 +38,7 @@ def to_date_zone_weather(payloads: DataFrame, roster: DataFrame, runs: DataFrame
     bounds = runs.select("run_id", "as_of", season_start.alias("season_start"))
     rows = wx.latest_readings(wx.decode_readings(payloads.filter(F.col("endpoint") == "archive")))
     # Runs are few (one a day); each reading is matched to the runs of its season.
-    dated = rows.join(F.broadcast(bounds), rows.start_date == bounds.season_start).filter(
+    dated = rows.join(bounded_broadcast(bounds), rows.start_date == bounds.season_start).filter(
         (F.col("ts_utc") >= F.col("season_start").cast("timestamp")) & (F.col("ts_utc") < F.col("as_of"))
     )
     return wx.zone_hours(wx.finish_readings(dated, roster, ("run_id",)), ("run_id",))
@@ -54,7 +54,7 @@ def forecast_station_weather(payloads: DataFrame, roster: DataFrame, runs: DataF
     tgt = targets(runs)
     usable = wx.with_body(payloads.filter(F.col("endpoint") == "forecast")).filter(F.col("problem").isNull())
     resp = usable.select("response_id", "load_area", "airport_code", "requested_at", "start_date").join(
-        F.broadcast(tgt.select("run_id", "issue_day", "start_utc", "end_utc")), F.col("start_date") == F.col("issue_day")
+        bounded_broadcast(tgt.select("run_id", "issue_day", "start_utc", "end_utc")), F.col("start_date") == F.col("issue_day")
     )
     chosen = keep_first(
         resp.drop("start_date", "issue_day"),
