@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType
 from wattcast.llm.linking import components, links_within
 from wattcast.llm.staging import staged
 from wattcast.llm.text_hashing import mix, shingles, steps, utf8
+from wattcast.plans.common import bounded_broadcast
 from wattcast.sources.tables import read_table
 
 SIMILARITY = 0.8
@@ -118,6 +119,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     )
     shared = rows.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("last")).filter("a < last").drop("last")
     families = components(rows.join(shared, "band").select("a", F.col("id").alias("b")))
+    families = bounded_broadcast(families)  # spares the texts a shuffle while few are alike
     texts = docs.select("doc_id", "text").join(families, F.col("doc_id") == F.col("node"))
     members = texts.dropDuplicates(["doc_id"]).select(
         F.col("component").alias("family"), F.col("node").alias("id"), F.lit(1).alias("copies"), shingle_set(F.col("text")).alias("shingles")
