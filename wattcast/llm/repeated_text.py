@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ GRAM = 20
 # and chunks for each task that sorts.
 CHUNK = 4 << 20
 STRETCH = 64
-CHUNKS_A_TASK = 3
+CHUNKS_A_TASK = 2
 NO_ID = np.iinfo(np.int64).max
 FOUND = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
 
@@ -105,10 +106,12 @@ def _fingerprints(n_buckets: int):
 
 def _repeated(rows: pa.Table) -> pa.Table:
     """Of each chunk's fingerprints in a bucket those that other chunks have too."""
-    own = [np.frombuffer(x.as_buffer(), np.uint32) for x in rows["keys"]]
-    keys, counts = np.unique(np.concatenate([np.unique(x) for x in own]), return_counts=True)
-    several = keys[counts > 1]
-    return rows.set_column(2, "keys", pa.array([x[np.isin(x, several)].tobytes() for x in own], pa.binary()))
+    keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint32)
+    _, at, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    several = counts[at] > 1
+    ends = np.cumsum([len(x.as_buffer()) // 4 for x in rows["keys"]]).tolist()
+    kept = [keys[a:b][several[a:b]].tobytes() for a, b in pairwise([0, *ends])]
+    return rows.set_column(2, "keys", pa.array(kept, pa.binary()))
 
 
 def _candidates(n_buckets: int):
@@ -137,7 +140,7 @@ def _candidates(n_buckets: int):
                 text = [texts[i] for i in own]
                 values = (b, chunk.as_py(), first[own].astype(np.int32).tobytes(), size[own].astype(np.uint8).tobytes(), owner[own].tobytes())
                 lengths = np.array([len(t) for t in text], np.uint8)
-                for column, value in zip(columns.values(), (*values, lengths.tobytes(), b"".join(text)), strict=True):
+                for column, value in zip(columns.values(), (*values, lengths.tobytes(), pa.compress(b"".join(text), "zstd", asbytes=True)), strict=True):
                     column.append(value)
         kinds = [pa.int32(), pa.string(), *[pa.binary()] * 5]
         return pa.table({k: pa.array(v, t) for (k, v), t in zip(columns.items(), kinds, strict=True)})
@@ -149,7 +152,9 @@ def _earlier(rows: pa.Table) -> pa.Table:
     """For each stretch a mask of its passages that a smaller doc_id has."""
     joined = lambda name, kind: np.frombuffer(b"".join(rows[name].to_pylist()), kind)
     size, doc_id, length = joined("size", np.uint8).astype(np.int64), joined("doc_id", np.int64), joined("text_size", np.uint8)
-    raw, ends = b"".join(rows["text"].to_pylist()), np.cumsum(length, dtype=np.int64)
+    sizes = [int(np.frombuffer(x.as_buffer(), np.uint8).sum(dtype=np.int64)) for x in rows["text_size"]]
+    raw = b"".join(pa.decompress(t.as_buffer(), n, "zstd", asbytes=True) for t, n in zip(rows["text"], sizes, strict=True))
+    ends = np.cumsum(length, dtype=np.int64)
     seen: dict[bytes, int] = {}
     which = np.array([seen.setdefault(raw[e - n : e], len(seen)) if n else -1 for e, n in zip(ends.tolist(), length.tolist(), strict=True)], np.int64)
     sent = np.flatnonzero(which >= 0)

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-BLOCK = 1 << 18
+BLOCK = 1 << 16
 IN_MEMORY = 1 << 22
 ENTRY = np.dtype([("at", np.int32), ("shared", np.int8)])
 
@@ -92,19 +92,22 @@ def sorted_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     of the last one is left out of the result.
     """
     n = len(text)
-    change = np.flatnonzero(text[1:] != text[:-1])
-    run_end = np.append(change, n - 1)[np.searchsorted(change, np.arange(n))]
-    run = np.minimum(run_end - np.arange(n) + 1, depth)
-    following = np.append(text, 0)[run_end + 1]
-    rises = (text < following) | (run_end == n - 1)
-    minima = np.flatnonzero(rises[1:] & ~rises[:-1]) + 1
+    change = np.append(np.flatnonzero(text[1:] != text[:-1]), n - 1).astype(np.int32)
+    run_end = np.repeat(change, np.diff(change, prepend=-1))
+    run = np.minimum(run_end - np.arange(n, dtype=np.int32), depth - 1).astype(np.int8) + 1
+    rises = (text < np.append(text, 0)[run_end + 1]) | (run_end == n - 1)
+    del run_end
+    minima = (np.flatnonzero(rises[1:] & ~rises[:-1]) + 1).astype(np.int32)
 
     padded = np.append(text, np.zeros(depth, np.uint8))
     keys = np.lib.stride_tricks.sliding_window_view(padded, depth)[minima]
     order = np.argsort(keys.view(f"S{depth}").ravel(), kind="stable")
-    minima, keys = minima[order], keys[order]
-    differ = keys[1:] != keys[:-1]
-    shared = np.append(0, np.where(differ.any(axis=1), differ.argmax(axis=1), depth)).astype(np.int8)
+    minima, shared = minima[order], np.zeros(len(minima), np.int8)
+    for start in range(1, len(order), BLOCK):
+        own = order[start - 1 : start + BLOCK]
+        differ = keys[own[1:]] != keys[own[:-1]]
+        shared[start : start + BLOCK] = np.where(differ.any(axis=1), differ.argmax(axis=1), depth)
+    del keys, order
     seeds = np.searchsorted(text[minima], np.arange(257))
 
     falling = _Induction(text, ~rises, depth)
