@@ -20,7 +20,9 @@ def open_tables(spark: SparkSession, data_dir: str) -> Tables:
 def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A stable output folder for one job over one data folder, below the
     shared checkpoint folder."""
-    absdir = os.path.abspath(data_dir.rstrip("/"))
+    absdir = data_dir.rstrip("/")
+    if "://" not in absdir:
+        absdir = os.path.abspath(absdir)
     tag = os.path.basename(absdir) + "-" + hashlib.sha1(absdir.encode()).hexdigest()[:8]
     return workspace(spark, tag, *parts)
 
@@ -45,7 +47,9 @@ def by_zone(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite").option("header", True)
+    # Spark would trim text otherwise.
+    exact = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    writer = df.write.mode("overwrite").options(header=True, **exact)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

@@ -110,16 +110,8 @@ def history_store(spark: SparkSession, data_dir: str) -> VersionedTable:
 
 
 def merged_history(t) -> DataFrame:
-    """The merged load history as last committed by :func:`load_history_upsert`
-    for this data folder, or computed from the tables when nothing has been
-    committed yet.
-
-    Forecast jobs read the committed table rather than deduplicating the whole
-    archive again on every run; the upsert job is what brings new fetches in.
-    """
-    committed = history_store(t.spark, t.base_dir).read()
-    if committed is not None:
-        return committed.select(*HISTORY_COLUMNS)
+    """The merged load history of everything that has landed: archive lines and
+    all feed fetches, also those that no :func:`load_history_upsert` has seen."""
     return load_history(t.load_archive, t.load_feed_pages)
 
 

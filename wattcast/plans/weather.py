@@ -5,6 +5,7 @@ snapshots, quality reports and forecast error."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,7 +163,7 @@ def zone_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_weather_to_date(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     t = open_tables(spark, data_dir)
     run = run_as_of(t.forecast_runs, run_id)
-    if run.as_of.month != SEASON_MONTH:
+    if run.as_of.astimezone(UTC).month != SEASON_MONTH:
         raise ValueError(f"run {run.run_id} at {run.as_of} is outside the season month")
     runs = t.forecast_runs.filter(F.col("run_id") == run.run_id)
     return to_date_zone_weather(t.weather_payloads, roster_of(t.anchor_stations), runs).drop("run_id")
@@ -179,7 +180,7 @@ def zone_weather_forecast(spark: SparkSession, data_dir: str, run_id: int | None
     if stations.isEmpty():
         raise ValueError(f"no forecast response for run {run.run_id}")
     zone_fc = zones_from_station_forecast(stations, runs).drop("run_id").checkpoint()
-    tag = "run_" + run.as_of.strftime("%Y%m%dT%H%MZ")
+    tag = "run_" + run.as_of.astimezone(UTC).strftime("%Y%m%dT%H%MZ")
     write_csv(as_text_times(stations.drop("run_id")), job_dir(spark, data_dir, "weather_forecast", tag, "stations"))
     write_csv(as_text_times(zone_fc), job_dir(spark, data_dir, "weather_forecast", tag, "zones"))
     return zone_fc

@@ -20,7 +20,8 @@ EASTERN = "America/New_York"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC and return the session."""
+    """Pin the session time zone to UTC, settle the checkpoint folder and return the session."""
+    checkpoint_root(spark)
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 

@@ -57,7 +57,7 @@ def with_body(payloads: DataFrame) -> DataFrame:
     sizes = [F.size(h.getField(n)) for n, _, _ in HOURLY_FIELDS]
     same = F.lit(True)
     for s in sizes[1:]:
-        same = same & (s == sizes[0])
+        same = same & s.eqNullSafe(sizes[0])  # an absent array has no size
     # A body that does not fit the schema lands in ``_corrupt``; only those are
     # parsed a second time to tell text that is not JSON from JSON of another shape.
     not_json = F.col("body").isNull() | (F.col("j._corrupt").isNotNull() & F.try_parse_json(F.col("body")).isNull())

@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Streams the files of table ``name`` as they land in ``base_dir``."""
-    schema = spark.read.parquet(os.path.join(base_dir, f"{name}.parquet")).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Streams the files of table ``name``, a folder of part files or one file,
+    as they land in ``base_dir``."""
+    path = os.path.join(base_dir, f"{name}.parquet")
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(base_dir)
+    table = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if table.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(table).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
