@@ -51,6 +51,17 @@ def gap_report(clean: DataFrame, month: int = 11) -> DataFrame:
     )
 
 
+def verification_report(clean: DataFrame, month: int = 11) -> DataFrame:
+    """Hours per zone and season month that were never verified or carry no load."""
+    unverified, zero = ~F.col("is_verified"), F.col("load") == 0
+    return clean.filter(F.col("month") == month).groupBy("zone", "year").agg(
+        F.count("*").alias("hours"),
+        F.count_if(unverified).alias("unverified"),
+        F.count_if(zero).alias("zero_load"),
+        F.count_if(unverified & zero).alias("unverified_zero"),
+    )
+
+
 def summary(clean: DataFrame) -> DataFrame:
     return clean.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -99,6 +110,11 @@ def archive_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return gap_report(clean_archive(open_tables(spark, data_dir).load_archive))
 
 
+def archive_verification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unverified and zero-load hours, which the cleaning passes unchanged."""
+    return verification_report(clean_archive(open_tables(spark, data_dir).load_archive))
+
+
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary(clean_archive(open_tables(spark, data_dir).load_archive))
 
