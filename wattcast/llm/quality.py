@@ -106,7 +106,9 @@ def measured(docs: DataFrame) -> DataFrame:
         F.try_divide("_stop_words", "_n").alias("stop_word_share"),
         F.try_divide("_dup_lines", "_all_lines").alias("dup_line_share"),
     )
-    return counts.select(*docs.columns, measures.alias("measures"))
+    # Spark copies a plain column's expression into each filter on it, and would
+    # then measure every text many times; it doesn't copy a generated column.
+    return counts.select(*docs.columns, F.explode(F.array(measures)).alias("measures"))
 
 
 def broken_rules(rules: Sequence[Rule]) -> Column:
