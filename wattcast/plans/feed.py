@@ -4,12 +4,12 @@ and the current season's peak days."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattcast.functions.timefmt import SNAPSHOT_TIME, local_day_hours
 from wattcast.operators.series import keep_first, peak_of, rank_top
-from wattcast.plans.common import job_dir, open_tables, write_csv
+from wattcast.plans.common import job_dir, open_tables, write_csv, write_parquet
 from wattcast.sources import feed as fd
 from wattcast.sources.archive import SYSTEM_TOTAL_AREAS, clean_archive
 from wattcast.sources.store import VersionedTable
@@ -96,7 +96,28 @@ def merge_history(candidates: DataFrame, existing: DataFrame | None = None) -> D
     """One row per (zone, ts_utc), the greatest merge rank winning. Merging the
     same candidates again changes nothing, since the rank is kept in the table."""
     rows = candidates if existing is None else existing.unionByName(candidates)
-    return keep_first(rows, ["zone", "ts_utc"], ["_rank"], latest=True).select(*HISTORY_COLUMNS, "_rank")
+    return keep_first(rows, ["zone", "ts_utc"], merge_order(), latest=True).select(*HISTORY_COLUMNS, "_rank")
+
+
+def merge_order() -> list:
+    """The merge rank, then the earliest wall clock of archive rows for one instant."""
+    return ["_rank", -F.unix_micros(F.col("ts_local").cast("timestamp"))]
+
+
+def history_versions(lines: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every value the history has held per (zone, ts_utc), with the fetches
+    that began and ended it. Archive rows are known before any fetch.
+
+    A window partition holds one row per fetch of one hour.
+    """
+    rows = keep_first(history_candidates(lines, pages), ["zone", "ts_utc", "fetched_at"], merge_order(), latest=True)
+    hour = Window.partitionBy("zone", "ts_utc").orderBy(F.col("fetched_at").asc_nulls_first())
+    value = F.struct("load", "ts_local", "is_verified")
+    begun = rows.withColumn("_before", F.lag(value).over(hour)).filter(~F.col("_before").eqNullSafe(value))
+    return begun.select(
+        "zone", "ts_utc", F.row_number().over(hour).alias("version"), "ts_local", "load", "is_verified",
+        F.col("fetched_at").alias("known_from"), F.lead("fetched_at").over(hour).alias("known_to"),
+    )
 
 
 def load_history(lines: DataFrame, pages: DataFrame) -> DataFrame:
@@ -185,6 +206,13 @@ def load_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.commit(merged, reads_self=existing is not None).select(*HISTORY_COLUMNS)
 
 
+def load_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes and returns all versions of the merged history, from which its
+    state at any past moment can be restored."""
+    t = open_tables(spark, data_dir)
+    return write_parquet(history_versions(t.load_archive, t.load_feed_pages), job_dir(spark, data_dir, "load_history_versions"))
+
+
 def season_peak_days_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
     pages = t.load_feed_pages

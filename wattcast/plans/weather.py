@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wattcast.functions.timefmt import SNAPSHOT_TIME, in_years, to_wall_clock
 from wattcast.operators.series import complete_grid, fill_carry, fill_linear, keep_first
-from wattcast.plans.common import bounded_broadcast, job_dir, open_tables, write_csv
+from wattcast.plans.common import bounded_broadcast, job_dir, open_tables, write_csv, write_parquet
 from wattcast.plans.runs import run_as_of, select_run, target_hours, targets
 from wattcast.sources import weather as wx
 from wattcast.sources.stations import station_roster as roster_of
@@ -121,6 +121,24 @@ def station_hour_counts(stations: DataFrame, lg_config_k: int = 14) -> DataFrame
     )
 
 
+def station_gaps(payloads: DataFrame, roster: DataFrame, years: Sequence[int] = SEASON_YEARS) -> DataFrame:
+    """Observed against expected hours per roster station and archived season."""
+    ts = F.col("ts_utc")
+    readings = wx.latest_readings(wx.decode_readings(payloads.filter(F.col("endpoint") == "archive")))
+    hours = readings.filter((F.month(ts) == SEASON_MONTH) & (ts == F.date_trunc("hour", ts)))
+    seen = hours.groupBy("zone", "airport_code", F.year(ts).alias("year")).agg(
+        F.count("*").alias("present"), F.count_if(F.col("temp_F").isNull()).alias("null_temp")
+    )
+    seasons = roster.select("zone", "airport_code", "weight", F.explode(F.array(*[F.lit(y) for y in years])).alias("year"))
+    first = F.make_date("year", F.lit(SEASON_MONTH), F.lit(1))
+    rows = seasons.join(seen, ["zone", "airport_code", "year"], "left").fillna(0, ["present", "null_temp"])
+    return rows.withColumn("expected", F.day(F.last_day(first)).cast("long") * 24).select(
+        "zone", "airport_code", "year", "weight", "expected", "present",
+        (F.col("expected") - F.col("present")).alias("missing"), "null_temp",
+        (100 * (F.col("present") - F.col("null_temp")) / F.col("expected")).alias("usable_pct"),
+    )
+
+
 def as_text_times(df: DataFrame, local: str = "ts_local", utc: str = "ts_utc") -> DataFrame:
     """Replaces the time columns by wall-clock text (time_ept) and UTC text (time_utc)."""
     return df.withColumns(
@@ -186,6 +204,21 @@ def zone_weather_forecast(spark: SparkSession, data_dir: str, run_id: int | None
     return zone_fc
 
 
+def zone_weather_forecast_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone forecast of every run; runs without any usable response are
+    written to a side table."""
+    t = open_tables(spark, data_dir)
+    out = job_dir(spark, data_dir, "weather_forecast_all_runs")
+    found = write_parquet(forecast_zone_weather(t.weather_payloads, roster_of(t.anchor_stations), t.forecast_runs), out + "/zones")
+    write_parquet(t.forecast_runs.join(found, "run_id", "left_anti"), out + "/runs_without_forecast")
+    return found
+
+
+def station_weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return station_gaps(t.weather_payloads, roster_of(t.anchor_stations))
+
+
 def weather_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return wx.quarantine(open_tables(spark, data_dir).weather_payloads)
 

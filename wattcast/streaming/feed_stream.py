@@ -66,7 +66,8 @@ def feed_stream_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages and items the latest-load stream set aside."""
+    """Pages and items that the latest-load stream has set aside, once it has caught up."""
+    feed_stream_latest_load(spark, data_dir)
     return spark.read.parquet(job_dir(spark, data_dir, "feed_stream_latest", "quarantine")).drop("epoch")
 
 
