@@ -46,6 +46,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_a_repeated_line_hides_no_near_duplicates(spark):
+    # Made-up texts, each beside itself with one of its lines 60 times more.
+    texts = []
+    for i in range(20):
+        lines = [" ".join(f"t{i}w{k}" for k in range(j, j + 10)) for j in range(0, 300, 10)]
+        texts += ["\n".join(lines), "\n".join(lines[:15] + [lines[15]] * 60 + lines[15:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.duplicate_groups(docs).collect()}
+    assert found == {i: i - i % 2 for i in range(40)}
+
+
 def test_embedding_links_equal_brute_force(spark):
     draw = np.random.default_rng(4)
     center = draw.normal(size=16)

@@ -4,8 +4,11 @@ Every run of five words sends arrivals at a rate of how often the text holds
 it; each arrival goes to one register of the text's signature, which keeps the
 earliest. No more arrivals are drawn once they would come too late for all
 registers. Two texts agree in a register with the probability of their
-probability Jaccard similarity. Texts that agree in all registers of a band
-form families, in which exact similarities decide what is linked.
+probability Jaccard similarity. A text that repeats some of its runs has a second
+signature in which each run counts once: there texts agree with the probability
+of the share of distinct runs that links are defined by, however often one of
+them repeats a line. Texts that agree in all registers of a band form families,
+in which exact similarities decide what is linked.
 """
 
 from __future__ import annotations
@@ -28,17 +31,20 @@ BANDS, ROWS = 40, 7
 SLAB = 2048
 
 
-def signatures(hashes: np.ndarray, text: np.ndarray, n_texts: int, size: int) -> np.ndarray:
-    """The hash of the earliest arrival in each register, a row for each text.
-
-    ``hashes`` are elements and ``text`` the ascending number of each one's
-    text; how often an element occurs in a text is its weight.
-    """
+def counted(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct elements of each text, their texts, and how often they occur there."""
     order = np.lexsort((hashes, text))
     hashes, text = hashes[order], text[order]
     new = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1]))[: len(hashes)])
-    weight = np.diff(new, append=len(hashes)).astype(float)
-    hashes, text = hashes[new], text[new]
+    return hashes[new], text[new], np.diff(new, append=len(hashes)).astype(float)
+
+
+def signatures(hashes: np.ndarray, text: np.ndarray, weight: np.ndarray, n_texts: int, size: int) -> np.ndarray:
+    """The hash of the earliest arrival in each register, a row for each text.
+
+    ``hashes`` are the distinct elements of each text, and ``text`` the number
+    of each one's text.
+    """
     earliest, winner = np.full(n_texts * size, np.inf), np.zeros(n_texts * size, np.uint64)
     time, state, element = np.zeros(len(hashes)), hashes.copy(), hashes
     while len(time):
@@ -55,20 +61,27 @@ def signatures(hashes: np.ndarray, text: np.ndarray, n_texts: int, size: int) ->
 
 @F.arrow_udf(ArrayType(LongType()))
 def band_keys(texts: pa.Array) -> pa.Array:
-    """A key for each band of a text's signature; null for texts without words."""
+    """A key for each band of a text's signatures; null for texts without words.
+
+    Both signatures draw the same arrivals, so that of a text without repeats
+    stands for both.
+    """
     data, starts = utf8(texts)
-    keys, some = np.zeros((len(texts), BANDS), np.uint64), np.zeros(len(texts), bool)
+    keys, some = np.zeros((len(texts), 2, BANDS), np.uint64), np.zeros((len(texts), 2), bool)
     factor = mix(np.arange(1, ROWS + 1, dtype=np.uint64))
     for first, last in steps(starts):
         at = starts[first : last + 1]
         hashes, text = shingles(data[at[0] : at[-1]], at - at[0])
-        found, text = np.unique(text, return_inverse=True)
-        if len(found):
-            bands = signatures(hashes, text, len(found), BANDS * ROWS).reshape(len(found), BANDS, ROWS)
-            keys[first + found] = mix((bands * factor).sum(axis=2) + np.arange(BANDS, dtype=np.uint64))
-            some[first + found] = True
-    offsets = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * BANDS)
-    return pa.ListArray.from_arrays(offsets, pa.array(keys.ravel().view(np.int64)), mask=pa.array(~some))
+        hashes, text, weight = counted(hashes, text)
+        repeats = np.isin(text, text[weight > 1])
+        for which, own, weights in ((0, slice(None), weight), (1, repeats, np.ones(len(weight)))):
+            found, number = np.unique(text[own], return_inverse=True)
+            if len(found):
+                bands = signatures(hashes[own], number, weights[own], len(found), BANDS * ROWS).reshape(len(found), BANDS, ROWS)
+                keys[first + found, which] = mix((bands * factor).sum(axis=2) + np.arange(BANDS, dtype=np.uint64))
+                some[first + found, which] = True
+    offsets = pa.array(np.append(0, np.cumsum(some.sum(axis=1) * BANDS)).astype(np.int32))
+    return pa.ListArray.from_arrays(offsets, pa.array(keys[some].ravel().view(np.int64)), mask=pa.array(~some[:, 0]))
 
 
 @F.arrow_udf(BinaryType())
