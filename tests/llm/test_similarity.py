@@ -85,11 +85,23 @@ def test_repeated_passages_equal_brute_force(spark):
         spans = int(np.count_nonzero(np.diff(np.append(0, gone).astype(int)) == 1))
         expected[i] = (len(data), int(gone.sum()), spans, hashlib.sha256(rest).hexdigest())
     docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id long, text string, n_bytes string")
-    found = repeated_text.remove_repeats(docs.repartition(3)).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found} == expected
+    for most in (repeated_text.COMMON, 5):
+        found = repeated_text.remove_repeats(docs.repartition(3), most).collect()
+        assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found} == expected
     assert repeated_text.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_a_common_line_is_sent_once_for_each_chunk(spark):
+    # Made-up texts that share one line, with another character beside it in each.
+    line = " ".join(f"shared{k}" for k in range(12))
+    own = lambda i: hashlib.sha256(str(i).encode()).hexdigest()
+    docs = spark.createDataFrame([(i, f"{own(i)}{chr(48 + i)}{line}{chr(48 + i)}{own(-1 - i)}") for i in range(70)], "doc_id long, text string")
+    chunks = docs.coalesce(1).mapInArrow(repeated_text._chunks, "chunk string, rows binary").localCheckpoint()
+    sent = lambda most: sum(len(r["size"]) for r in repeated_text.shared_stretches(chunks, most).filter("bucket >= 0").collect())
+    # The line has 48 passages; around it are as many stretches as texts, or more.
+    assert 0 < sent(2) <= 48 < 70 < sent(repeated_text.COMMON)
+
+
 def test_suffixes_are_in_order_also_from_disk(monkeypatch):
     draw = random.Random(5)
     for limit in (1 << 22, 5):

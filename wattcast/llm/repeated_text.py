@@ -5,6 +5,11 @@ passage the smallest stands for it, so equal passages have equal fingerprints.
 Stretches of text whose fingerprint occurs only once can't hold a repeat. All
 others are dealt out by fingerprint, so that equal passages meet in one task,
 which sorts their suffixes and finds the smallest doc_id behind each passage.
+
+Two things keep these tasks small when many documents share a line. Of equal
+stretches a chunk sends only the first. And since the stretches around a common
+line differ by what stands beside it, passages with a very common fingerprint are
+dealt out by a fingerprint of all their bytes instead.
 """
 
 from __future__ import annotations
@@ -32,6 +37,8 @@ GRAM = 20
 CHUNK = 4 << 20
 STRETCH = 64
 CHUNKS_A_TASK = 2
+# Stretches with one fingerprint, in all documents, from which it is very common.
+COMMON = 50_000
 NO_ID = np.iinfo(np.int64).max
 FOUND = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
 
@@ -57,9 +64,9 @@ def _unpack(rows: pa.Scalar) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarr
     return table, *utf8(text), ids
 
 
-def _stretches(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _stretches(data: np.ndarray, starts: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First passage, number of passages and fingerprint of each stretch of
-    passages with one fingerprint."""
+    passages with one fingerprint; those with a ``common`` one stand alone."""
     if len(data) < PASSAGE:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     least, width, window = byte_runs(data, GRAM), 1, PASSAGE - GRAM + 1
@@ -77,7 +84,32 @@ def _stretches(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     parts = -(-size // STRETCH)
     part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
     first, size = np.repeat(first, parts) + STRETCH * part, np.repeat(size, parts) - STRETCH * part
-    return first, np.minimum(size, STRETCH), mix(least[first])
+    size, key = np.minimum(size, STRETCH), mix(least[first])
+    alone = np.isin(key, common)
+    if alone.any():
+        parts = np.where(alone, size, 1)
+        part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        first, size, key, alone = (np.repeat(x, parts) for x in (first, size, key, alone))
+        first = first + part
+        size, key = np.where(alone, 1, size), np.where(alone, byte_runs(data, PASSAGE)[first], key)
+    return first, size, key
+
+
+def _common(chunks: DataFrame, n_chunks: int, most: int) -> np.ndarray:
+    """Fingerprints of about ``most`` stretches or more, estimated from some of
+    the chunks. What is removed doesn't depend on them, only how it is found."""
+    share = min(1.0, max(8, n_chunks / 1000) / max(1, n_chunks))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in batch["rows"]:
+                _, data, starts, _ = _unpack(rows)
+                keys, counts = np.unique(_stretches(data, starts, np.zeros(0, np.uint64))[2], return_counts=True)
+                yield pa.RecordBatch.from_pydict({"key": keys[counts > 1].view(np.int64), "n": counts[counts > 1]})
+
+    some = chunks.filter(F.pmod(F.xxhash64("chunk"), F.lit(1_000_000)) < int(share * 1_000_000))
+    found = some.mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= most * share)
+    return np.array([r.key for r in found.collect()], np.int64).view(np.uint64)
 
 
 def _dealt(buckets: np.ndarray, n_buckets: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -88,14 +120,14 @@ def _dealt(buckets: np.ndarray, n_buckets: int) -> Iterator[tuple[int, np.ndarra
             yield b, order[ends[b] : ends[b + 1]]
 
 
-def _fingerprints(n_buckets: int):
+def _fingerprints(n_buckets: int, common: np.ndarray):
     """The distinct fingerprints of a chunk, 32 bits of each besides its bucket."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, rows in zip(batch["chunk"], batch["rows"], strict=True):
                 _, data, starts, _ = _unpack(rows)
-                keys = np.unique(_stretches(data, starts)[2])
+                keys = np.unique(_stretches(data, starts, common)[2])
                 dealt = [(b, (keys[own] >> np.uint64(32)).astype(np.uint32)) for b, own in _dealt(keys % np.uint64(n_buckets), n_buckets)]
                 yield pa.RecordBatch.from_pydict(
                     {"bucket": pa.array([b for b, _ in dealt], pa.int32()), "chunk": [chunk.as_py()] * len(dealt), "keys": pa.array([k.tobytes() for _, k in dealt], pa.binary())}
@@ -114,18 +146,21 @@ def _repeated(rows: pa.Table) -> pa.Table:
     return rows.set_column(2, "keys", pa.array(kept, pa.binary()))
 
 
-def _candidates(n_buckets: int):
+def _candidates(n_buckets: int, common: np.ndarray):
     """The stretches of a chunk that may hold repeats, dealt out by fingerprint.
 
-    Equal stretches of one chunk are sent once, from the smallest doc_id; the
-    others go without text, as all their passages are repeats.
+    Equal stretches of one chunk are sent once, from the smallest doc_id. The
+    others stay in a row of the chunk's own, with a negative bucket, which names
+    for each the stretch that it is like: all passages of a larger doc_id are
+    repeats, and those of the same one are if those of the first are.
     """
+    kinds = {"bucket": pa.int32(), "chunk": pa.string()} | dict.fromkeys(("first", "size", "doc_id", "text", "masks", "like"), pa.binary())
 
     def found(left: pa.Table, right: pa.Table) -> pa.Table:
-        columns = {k: [] for k in ("bucket", "chunk", "first", "size", "doc_id", "text_size", "text")}
+        dealt = []
         for chunk, rows in zip(left["chunk"], left["rows"], strict=True):
             _, data, starts, ids = _unpack(rows)
-            first, size, key = _stretches(data, starts)
+            first, size, key = _stretches(data, starts, common)
             bucket = key % np.uint64(n_buckets)
             short = bucket << np.uint64(32) | key >> np.uint64(32)
             elsewhere = [np.uint64(b) << np.uint64(32) | np.frombuffer(k.as_buffer(), np.uint32) for b, k in zip(right["bucket"].to_numpy(), right["keys"], strict=True)]
@@ -133,33 +168,40 @@ def _candidates(n_buckets: int):
             kept = np.flatnonzero((counts[at] > 1) | np.isin(short, np.concatenate([np.zeros(0, np.uint64), *elsewhere])))
             first, size, bucket = first[kept], size[kept], bucket[kept]
             owner = ids[np.searchsorted(starts, first, "right") - 1]
-            raw, seen, texts = data.tobytes(), {}, []
-            for a, b, i in zip(first.tolist(), (first + size + PASSAGE - 1).tolist(), owner.tolist(), strict=True):
-                texts.append(text if seen.setdefault(text := raw[a:b], i) == i else b"")
-            for b, own in _dealt(bucket, n_buckets):
-                text = [texts[i] for i in own]
-                values = (b, chunk.as_py(), first[own].astype(np.int32).tobytes(), size[own].astype(np.uint8).tobytes(), owner[own].tobytes())
-                lengths = np.array([len(t) for t in text], np.uint8)
-                for column, value in zip(columns.values(), (*values, lengths.tobytes(), pa.compress(b"".join(text), "zstd", asbytes=True)), strict=True):
-                    column.append(value)
-        kinds = [pa.int32(), pa.string(), *[pa.binary()] * 5]
-        return pa.table({k: pa.array(v, t) for (k, v), t in zip(columns.items(), kinds, strict=True)})
+            raw, seen = data.tobytes(), {}
+            ends = (first + size + PASSAGE - 1).tolist()
+            like = np.array([seen.setdefault(raw[a:b], i) for i, (a, b) in enumerate(zip(first.tolist(), ends, strict=True))], np.int64)
+            texts, sent = list(seen), np.unique(like)
+            for b, own in _dealt(bucket[sent], n_buckets):
+                text, own = b"".join(texts[i] for i in own), sent[own]
+                values = (first[own].astype(np.int32).tobytes(), size[own].astype(np.uint8).tobytes(), owner[own].tobytes())
+                dealt.append((b, chunk.as_py(), *values, pa.compress(text, "zstd", asbytes=True), None, None))
+            again = np.flatnonzero(like != np.arange(len(like)))
+            if len(again):
+                like = like[again]
+                every = np.uint64(2**64 - 1) >> (STRETCH - size[again]).astype(np.uint64)
+                masks = np.where(owner[again] > owner[like], every, np.uint64(0))
+                places = (first[x].astype(np.int32).tobytes() for x in (again, like))
+                dealt.append((-1 - int(chunk.as_py()[:7], 16), chunk.as_py(), next(places), None, None, None, masks.tobytes(), next(places)))
+        return pa.table({k: pa.array([row[i] for row in dealt], kind) for i, (k, kind) in enumerate(kinds.items())})
 
     return found
 
 
 def _earlier(rows: pa.Table) -> pa.Table:
     """For each stretch a mask of its passages that a smaller doc_id has."""
+    if rows["bucket"][0].as_py() < 0:
+        return rows.select(["chunk", "first", "masks", "like"])
     joined = lambda name, kind: np.frombuffer(b"".join(rows[name].to_pylist()), kind)
-    size, doc_id, length = joined("size", np.uint8).astype(np.int64), joined("doc_id", np.int64), joined("text_size", np.uint8)
-    sizes = [int(np.frombuffer(x.as_buffer(), np.uint8).sum(dtype=np.int64)) for x in rows["text_size"]]
+    size, doc_id = joined("size", np.uint8).astype(np.int64), joined("doc_id", np.int64)
+    length = size + PASSAGE - 1
+    cuts = np.cumsum([len(x.as_buffer()) for x in rows["size"]])
+    sizes = np.diff(np.append(0, np.cumsum(length))[cuts], prepend=0).tolist()
     raw = b"".join(pa.decompress(t.as_buffer(), n, "zstd", asbytes=True) for t, n in zip(rows["text"], sizes, strict=True))
-    ends = np.cumsum(length, dtype=np.int64)
     seen: dict[bytes, int] = {}
-    which = np.array([seen.setdefault(raw[e - n : e], len(seen)) if n else -1 for e, n in zip(ends.tolist(), length.tolist(), strict=True)], np.int64)
-    sent = np.flatnonzero(which >= 0)
+    which = np.array([seen.setdefault(raw[e - n : e], len(seen)) for e, n in zip(np.cumsum(length).tolist(), length.tolist(), strict=True)], np.int64)
     smallest = np.full(len(seen), NO_ID)
-    np.minimum.at(smallest, which[sent], doc_id[sent])
+    np.minimum.at(smallest, which, doc_id)
     text = np.frombuffer(b"".join(t + b"\0" for t in seen), np.uint8)
     begins = np.cumsum([0, *(len(t) + 1 for t in seen)])
     # The smallest doc_id of all passages that share their first 50 bytes.
@@ -171,10 +213,10 @@ def _earlier(rows: pa.Table) -> pa.Table:
         earliest[at] = np.repeat(np.minimum.reduceat(owner, groups), np.diff(groups, append=len(at)))
     stretch = np.repeat(np.arange(len(size)), size)
     bit = np.arange(len(stretch)) - np.repeat(np.cumsum(size) - size, size)
-    repeat = (which[stretch] < 0) | (earliest[np.minimum(begins[which[stretch]] + bit, len(text))] < doc_id[stretch])
+    repeat = earliest[begins[which[stretch]] + bit] < doc_id[stretch]
     masks = np.add.reduceat(repeat.astype(np.uint64) << bit.astype(np.uint64), np.cumsum(size) - size)
-    cuts = np.cumsum([len(x.as_buffer()) for x in rows["size"]])[:-1]
-    return pa.table({"chunk": rows["chunk"], "first": rows["first"], "masks": pa.array([m.tobytes() for m in np.split(masks, cuts)], pa.binary())})
+    masks = pa.array([m.tobytes() for m in np.split(masks, cuts[:-1])], pa.binary())
+    return pa.table({"chunk": rows["chunk"], "first": rows["first"], "masks": masks, "like": rows["like"]})
 
 
 def _removed(left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
@@ -182,12 +224,15 @@ def _removed(left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
     for rows in left["rows"]:
         table, data, starts, _ = _unpack(rows)
         covers = np.zeros(len(data) + PASSAGE + 1, np.int64)
-        for first, masks in zip(right["first"], right["masks"], strict=True):
-            first, masks = np.frombuffer(first.as_buffer(), np.int32), np.frombuffer(masks.as_buffer(), np.uint64)
-            for bit in range(STRETCH):
-                at = first[(masks >> np.uint64(bit)) & np.uint64(1) == 1] + bit
-                covers[at] += 1
-                covers[at + PASSAGE] -= 1
+        places, likes = right["first"].to_pylist(), right["like"].to_pylist()
+        first = np.frombuffer(b"".join(places), np.int32)
+        like = np.frombuffer(b"".join(p if x is None else x for p, x in zip(places, likes, strict=True)), np.int32)
+        masks, order = np.frombuffer(b"".join(right["masks"].to_pylist()), np.uint64), np.argsort(first)
+        masks = masks | masks[order[np.searchsorted(first, like, sorter=order)]]
+        for bit in range(STRETCH):
+            at = first[(masks >> np.uint64(bit)) & np.uint64(1) == 1] + bit
+            covers[at] += 1
+            covers[at + PASSAGE] -= 1
         gone = np.cumsum(covers)[: len(data)] > 0
         found = {name.split()[0]: [] for name in FOUND.split(", ")}
         for a, b in zip(starts[:-1], starts[1:], strict=True):
@@ -203,7 +248,17 @@ def _removed(left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
         yield table
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def shared_stretches(chunks: DataFrame, most: int = COMMON) -> DataFrame:
+    """What each chunk sends to the task of each bucket of fingerprints."""
+    n_chunks = chunks.count()
+    n_buckets, common = max(16, n_chunks // CHUNKS_A_TASK), _common(chunks, n_chunks, most)
+    keys = chunks.mapInArrow(_fingerprints(n_buckets, common), "bucket int, chunk string, keys binary")
+    repeated = keys.groupBy("bucket").applyInArrow(_repeated, keys.schema)
+    sent = "bucket int, chunk string, first binary, size binary, doc_id binary, text binary, masks binary, like binary"
+    return chunks.groupBy("chunk").cogroup(repeated.groupBy("chunk")).applyInArrow(_candidates(n_buckets, common), sent)
+
+
+def remove_repeats(docs: DataFrame, most: int = COMMON) -> DataFrame:
     """``docs`` (doc_id, text, ...) with n_bytes, n_removed, n_spans,
     kept_sha256 and kept_text.
 
@@ -211,17 +266,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     document with a smaller doc_id; the given texts count, not what is left of
     them. A null text is empty, and a null doc_id larger than all others. Rows
     with one doc_id take nothing from each other. Columns already called like
-    the new ones are replaced.
+    the new ones are replaced. ``most`` changes only how the work is dealt out:
+    from so many stretches on a fingerprint counts as very common.
     """
     new = StructType.fromDDL(FOUND)
     docs = docs.drop(*new.names)
     chunks = staged(docs.mapInArrow(_chunks, "chunk string, rows binary"), "text-chunks")
-    n_buckets = max(16, chunks.count() // CHUNKS_A_TASK)
-    keys = chunks.mapInArrow(_fingerprints(n_buckets), "bucket int, chunk string, keys binary")
-    repeated = keys.groupBy("bucket").applyInArrow(_repeated, keys.schema)
-    sent = "bucket int, chunk string, first binary, size binary, doc_id binary, text_size binary, text binary"
-    candidates = chunks.groupBy("chunk").cogroup(repeated.groupBy("chunk")).applyInArrow(_candidates(n_buckets), sent)
-    masks = candidates.groupBy("bucket").applyInArrow(_earlier, "chunk string, first binary, masks binary")
+    masks = shared_stretches(chunks, most).groupBy("bucket").applyInArrow(_earlier, "chunk string, first binary, masks binary, like binary")
     result = StructType(docs.schema.fields + new.fields)
     return chunks.groupBy("chunk").cogroup(masks.groupBy("chunk")).applyInArrow(lambda a, b: pa.concat_tables(_removed(a, b)), result)
 
