@@ -57,6 +57,13 @@ def test_a_repeated_line_hides_no_near_duplicates(spark):
     assert found == {i: i - i % 2 for i in range(40)}
 
 
+def test_rows_that_repeat_id_and_text_stay_once(spark):
+    rows = [("a", 1, "one two"), ("a", 1, "one two"), ("a", 1, "three"), ("a", 2, None), ("a", 2, None), ("a", None, "four"), ("a", None, "four")]
+    docs = spark.createDataFrame(rows, "source string, doc_id long, text string")
+    kept = near_duplicates.without_duplicates(docs).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[0], rows[2], rows[3], *rows[5:]]))
+
+
 def test_embedding_links_equal_brute_force(spark):
     draw = np.random.default_rng(4)
     center = draw.normal(size=16)

@@ -151,9 +151,16 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each component, all columns as they are."""
-    gone = duplicate_groups(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one document of each component, all columns as they are.
+
+    Of rows that repeat both doc_id and text one stays; rows without a doc_id all do.
+    """
+    gone = staged(duplicate_groups(docs).filter("not kept").select("doc_id").distinct(), "duplicates")
+    kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    several = docs.filter("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1").select("doc_id")
+    several = bounded_broadcast(staged(several, "repeated-ids"))
+    once = kept.join(several, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(several, "doc_id", "left_anti").select(*docs.columns).union(once.select(*docs.columns))
 
 
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
