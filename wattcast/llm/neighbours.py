@@ -206,7 +206,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
         counts[row["pair"]] = row["count"]
     visits = _visits(index, counts, reach(index, listed, queries, counts, k))
     kind = listed.schema["embedding"].dataType.simpleString()
-    visits = staged(queries.mapInArrow(visits, f"vec_id long, embedding {kind}, first long, seconds array<long>"), "query-visits")
+    spread = queries.repartition(max(1, queries.count() // STEP), "vec_id")  # few bytes, but much work
+    visits = staged(spread.mapInArrow(visits, f"vec_id long, embedding {kind}, first long, seconds array<long>"), "query-visits")
 
     # Lists of one first centroid make a block. Large ones, and those with many
     # queries, are split, and each part of the one meets each part of the other.
