@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattcast.functions.timefmt import ARCHIVE_TIME, local_day_hours, parse_instant
 from wattcast.plans.common import job_dir, open_tables, write_parquet
 from wattcast.sources.archive import SYSTEM_TOTAL_AREAS, clean_archive, file_catalog, unparseable_line_count
+from wattcast.sources.loadfiles import load_files, load_lines
 
 
 def conflicts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -81,6 +82,14 @@ def load_percentiles(clean: DataFrame, accuracy: int = 1000) -> DataFrame:
     ).select("zone", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
+def import_load_files(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The clean hourly series of all load files below ``folder``, which are told
+    by their header. Every CSV file found there is listed below ``out`` with
+    whether it was taken. Fails where no file has the header of a load file."""
+    files = write_parquet(load_files(spark, folder), out + "/files")
+    return clean_archive(load_lines(spark, files))
+
+
 # Jobs: (spark, data_dir) -> DataFrame
 
 

@@ -46,15 +46,6 @@ def by_zone(df: DataFrame, path: str) -> DataFrame:
     return write_parquet(df, path, ["zone"])
 
 
-def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    # Spark would trim text otherwise.
-    exact = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    writer = df.write.mode("overwrite").options(header=True, **exact)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
-
-
 # Largest side, in rows, that a job marks for broadcast itself.
 BROADCAST_ROWS = 100_000
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from wattcast.functions.timefmt import SNAPSHOT_TIME, local_day_hours
 from wattcast.operators.series import keep_first, peak_of, rank_top
-from wattcast.plans.common import job_dir, open_tables, write_csv, write_parquet
+from wattcast.plans.common import job_dir, open_tables, write_parquet
 from wattcast.sources import feed as fd
 from wattcast.sources.archive import SYSTEM_TOTAL_AREAS, clean_archive
+from wattcast.sources.csvfiles import write_csv
 from wattcast.sources.store import VersionedTable
 
 SNAPSHOT_COLUMNS = ["zone", "ts_local", "ts_utc", "load", "is_verified"]

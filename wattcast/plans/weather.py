@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from wattcast.functions.timefmt import SNAPSHOT_TIME, in_years, to_wall_clock
 from wattcast.operators.series import complete_grid, fill_carry, fill_linear, keep_first
-from wattcast.plans.common import bounded_broadcast, job_dir, open_tables, write_csv, write_parquet
+from wattcast.plans.common import bounded_broadcast, job_dir, open_tables, write_parquet
 from wattcast.plans.runs import run_as_of, select_run, target_hours, targets
 from wattcast.sources import weather as wx
+from wattcast.sources.csvfiles import read_csv, write_csv
 from wattcast.sources.stations import station_roster as roster_of
 from wattcast.sources.stations import weather_request_plan as plan_of
 
@@ -234,8 +235,7 @@ def weather_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, data_dir, "weather_snapshot", tag)
     write_csv(as_text_times(stations), out + "/stations")
     write_csv(as_text_times(wx.zone_hours(stations)), out + "/zones")
-    schema = "zone string, temp_mean double, temp_max double, temp_range double, rh_mean double, precip_in double, wind_mph double, CDH_mean double, HDH_mean double, time_ept string, time_utc string"
-    back = spark.read.option("header", True).schema(schema).csv(out + "/zones")
+    back = read_csv(spark, out + "/zones", as_text_times(wx.zone_hours(stations)).schema)
     return back.select("zone", "time_ept", "time_utc", "temp_mean")
 
 
