@@ -7,6 +7,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from wattcast.plans import common, feed
+from wattcast.sources.csvfiles import write_csv
 from wattcast.sources.weather import with_body
 from wattcast.streaming.feed_stream import feed_stream_latest_load
 
@@ -42,7 +43,7 @@ def test_weather_response_without_one_array_is_ragged(spark):
 
 
 def test_csv_keeps_text_and_uris_keep_their_store(spark, tmp_path):
-    common.write_csv(spark.createDataFrame([(" A1 ",)], "zone string"), str(tmp_path / "out"))
+    write_csv(spark.createDataFrame([(" A1 ",)], "zone string"), str(tmp_path / "out"))
     assert spark.read.csv(str(tmp_path / "out"), header=True).first().zone == " A1 "
     here = os.getcwd()
     found = common.job_dir(spark, "s3a://bucket/data", "x")

@@ -13,7 +13,7 @@ from wattcast.plans.common import job_dir, open_tables, write_parquet
 from wattcast.sources import feed as fd
 from wattcast.sources.archive import SYSTEM_TOTAL_AREAS, clean_archive
 from wattcast.sources.csvfiles import write_csv
-from wattcast.sources.store import VersionedTable
+from wattcast.sources.store import DatedTable
 
 SNAPSHOT_COLUMNS = ["zone", "ts_local", "ts_utc", "load", "is_verified"]
 HISTORY_COLUMNS = ["zone", "ts_utc", "ts_local", "load", "is_verified", "source", "fetched_at"]
@@ -78,40 +78,30 @@ def revisions(pages: DataFrame) -> DataFrame:
 def history_candidates(lines: DataFrame, pages: DataFrame) -> DataFrame:
     """Archive rows and feed items of every successful page, each with a
     merge rank: any feed item beats the archive; among feed items the latest
-    fetch wins, then the first in feed order."""
+    fetch wins, then the first in feed order; among archive rows the earliest
+    wall clock."""
+    wall_clock = (-F.unix_micros(F.col("ts_local").cast("timestamp"))).alias("w")
     archive = clean_archive(lines).filter(F.col("ts_utc").isNotNull()).select(
         "zone", "ts_utc", "ts_local", "load", "is_verified",
         F.lit("archive").alias("source"), F.lit(None).cast("timestamp").alias("fetched_at"),
-        F.struct(F.lit(0).alias("p"), F.lit(0).cast("long").alias("f"), *[F.lit(0).cast("long").alias(c) for c in fd.ITEM_ORDER]).alias("_rank"),
+        F.struct(F.lit(0).alias("p"), F.lit(0).cast("long").alias("f"), *[F.lit(0).cast("long").alias(c) for c in fd.ITEM_ORDER], wall_clock).alias("_rank"),
     )
     items = fd.feed_rows(pages).filter(~F.col("zone").isin(*SYSTEM_TOTAL_AREAS) & F.col("ts_utc").isNotNull())
     feed = items.select(
         "zone", "ts_utc", "ts_local", "load", "is_verified",
         F.lit("feed").alias("source"), "fetched_at",
-        F.struct(F.lit(1).alias("p"), F.unix_micros("fetched_at").alias("f"), *[(-F.col(c).cast("long")).alias(c) for c in fd.ITEM_ORDER]).alias("_rank"),
+        F.struct(F.lit(1).alias("p"), F.unix_micros("fetched_at").alias("f"), *[(-F.col(c).cast("long")).alias(c) for c in fd.ITEM_ORDER], wall_clock).alias("_rank"),
     )
     return archive.unionByName(feed)
 
 
-def merge_history(candidates: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """One row per (zone, ts_utc), the greatest merge rank winning. Merging the
-    same candidates again changes nothing, since the rank is kept in the table."""
-    rows = candidates if existing is None else existing.unionByName(candidates)
-    return keep_first(rows, ["zone", "ts_utc"], merge_order(), latest=True).select(*HISTORY_COLUMNS, "_rank")
-
-
-def merge_order() -> list:
-    """The merge rank, then the earliest wall clock of archive rows for one instant."""
-    return ["_rank", -F.unix_micros(F.col("ts_local").cast("timestamp"))]
-
-
 def history_versions(lines: DataFrame, pages: DataFrame) -> DataFrame:
     """Every value the history has held per (zone, ts_utc), with the fetches
     that began and ended it. Archive rows are known before any fetch.
 
     A window partition holds one row per fetch of one hour.
     """
-    rows = keep_first(history_candidates(lines, pages), ["zone", "ts_utc", "fetched_at"], merge_order(), latest=True)
+    rows = keep_first(history_candidates(lines, pages), ["zone", "ts_utc", "fetched_at"], ["_rank"], latest=True)
     hour = Window.partitionBy("zone", "ts_utc").orderBy(F.col("fetched_at").asc_nulls_first())
     value = F.struct("load", "ts_local", "is_verified")
     begun = rows.withColumn("_before", F.lag(value).over(hour)).filter(~F.col("_before").eqNullSafe(value))
@@ -123,12 +113,7 @@ def history_versions(lines: DataFrame, pages: DataFrame) -> DataFrame:
 
 def load_history(lines: DataFrame, pages: DataFrame) -> DataFrame:
     """The merged history computed directly (without a persistent table)."""
-    return merge_history(history_candidates(lines, pages)).drop("_rank")
-
-
-def history_store(spark: SparkSession, data_dir: str) -> VersionedTable:
-    """The persistent merged history of one data folder (keyed by zone, ts_utc)."""
-    return VersionedTable(spark, job_dir(spark, data_dir, "load_history"))
+    return keep_first(history_candidates(lines, pages), ["zone", "ts_utc"], ["_rank"], latest=True).select(*HISTORY_COLUMNS)
 
 
 def merged_history(t) -> DataFrame:
@@ -198,13 +183,14 @@ def feed_revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merges the archive and every feed fetch into the persistent history
-    table keyed by (zone, ts_utc) and returns the committed table."""
+    """Merges the archive and every feed fetch into the persistent history table
+    keyed by (zone, ts_utc), rewriting only dates that change, and returns the table."""
     t = open_tables(spark, data_dir)
-    table = history_store(spark, data_dir)
-    existing = table.read()
-    merged = merge_history(history_candidates(t.load_archive, t.load_feed_pages), existing)
-    return table.commit(merged, reads_self=existing is not None).select(*HISTORY_COLUMNS)
+    table = DatedTable(spark, job_dir(spark, data_dir, "load_history"), ["zone", "ts_utc"])
+    found = history_candidates(t.load_archive, t.load_feed_pages)
+    table.merge(found)
+    rows = table.read()
+    return (found.limit(0) if rows is None else rows).select(*HISTORY_COLUMNS)
 
 
 def load_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:

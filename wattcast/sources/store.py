@@ -1,56 +1,87 @@
-"""A keyed table kept as committed snapshots, for merges that must survive a
-stop at any moment.
+"""A keyed table in date partitions, for merges that must survive a stop at any moment.
 
-Each commit writes a full snapshot into the partition ``version=<n>`` (a
-retried version overwrites only its own partition) and then appends one row
-to a small commit log. Readers take the newest logged version, so a snapshot
-interrupted before its log row is never read.
+Every date has two places. A merge writes the dates that it changes to the place not
+in use, and then appends to a small log which place holds each of them. Readers
+follow the log, so what an interrupted merge has written is never read, and is
+overwritten by the next one. No date is ever kept more than twice.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+
+from wattcast.operators.series import keep_first
 
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
+class DatedTable:
+    """One row for each of ``keys``, which include the UTC instant ``time``: that
+    with the greatest ``_rank``, a column that every row brings along."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], time: str = "ts_utc"):
         self.spark = spark
-        self.path = path
+        self.keys = list(keys)
+        self.day = F.to_date(time)
         self.data_path = path + "/data"
         self.log_path = path + "/commits"
 
-    def current_version(self) -> int | None:
+    def places(self) -> dict[dt.date, int]:
+        """The place in use of each date."""
         try:
-            row = self.spark.read.parquet(self.log_path).agg(F.max("version").alias("v")).first()
+            log = self.spark.read.parquet(self.log_path)
         except AnalysisException:
-            return None
-        return None if row is None else row.v
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.current_version() if version is None else version
-        if v is None:
-            return None
-        return self.spark.read.parquet(self.data_path).filter(F.col("version") == v).drop("version")
-
-    def commit(self, df: DataFrame, reads_self: bool = False) -> DataFrame:
-        """Writes ``df`` as the next version and returns it as read back.
-
-        When ``df`` is derived from this table, its lineage is cut first with a
-        reliable checkpoint so the write never reads the folder it writes.
-        """
-        if reads_self:
-            df = df.checkpoint()
-        cur = self.current_version()
-        v = 1 if cur is None else cur + 1
+            return {}
+        return {r.day: r.place for r in log.groupBy("day").agg(F.max_by("place", "version").alias("place")).collect()}
+
+    def read(self, days: Sequence[dt.date] | None = None) -> DataFrame | None:
+        """The rows of ``days``, or all; None where there are none yet."""
+        places = self.places()
+        paths = [f"{self.data_path}/_place={places[d]}/_day={d}" for d in (places if days is None else days) if d in places]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that are new or outrank what the table has, each with the
+        row that it replaces (``before``, else null)."""
+        best = keep_first(rows, self.keys, ["_rank"], latest=True).checkpoint()
+        held = self.read(self._days(best))
+        if held is None:
+            return best.withColumn("before", F.lit(None).cast(rows.schema))
+        old = held.select(*self.keys, F.struct(*[F.col(c) for c in rows.columns]).alias("before"))
+        joined = best.join(old, self.keys, "left")
+        return joined.filter(F.col("before").isNull() | (F.col("_rank") > F.col("before._rank"))).checkpoint()
+
+    def apply(self, changes: DataFrame) -> None:
+        """Writes :meth:`changes`, and with them only the dates that they lie in."""
+        days = self._days(changes)
+        if not days:
+            return
+        table, kept, places = changes.drop("before"), self.read(days), self.places()
+        if kept is not None:
+            table = table.unionByName(kept.join(table, self.keys, "left_anti"))
+        new = [(d, 1 - places.get(d, 1)) for d in days]
+        place = F.coalesce(self.day.isin([d for d, place in new if place]), F.lit(False)).cast("int")
         (
-            df.withColumn("version", F.lit(v))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
-            .parquet(self.data_path)
+            table.withColumns({"_place": place, "_day": self.day}).repartition("_day")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_place", "_day").parquet(self.data_path)
         )
-        log = self.spark.createDataFrame([(v,)], "version int")
-        log.write.mode("append").parquet(self.log_path)
-        return self.read(v)
+        self._log(new)
+
+    def merge(self, rows: DataFrame) -> None:
+        """Takes in ``rows``; those that it has taken in before change nothing."""
+        self.apply(self.changes(rows))
+
+    def _days(self, rows: DataFrame) -> list[dt.date]:
+        return [r.day for r in rows.select(self.day.alias("day")).distinct().collect()]
+
+    def _log(self, places: list[tuple[dt.date, int]]) -> None:
+        try:
+            version = self.spark.read.parquet(self.log_path).agg(F.max("version")).first()[0] + 1
+        except AnalysisException:
+            version = 1
+        log = self.spark.createDataFrame([(version, *p) for p in places], "version int, day date, place int")
+        log.coalesce(1).write.mode("append").parquet(self.log_path)  # one file, which appears at once or not at all

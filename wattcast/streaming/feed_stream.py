@@ -3,15 +3,17 @@ rejected pages and items, and each zone's daily peak kept up to date."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.operators.series import keep_first
 from wattcast.plans.common import job_dir, open_tables
 from wattcast.plans.feed import daily_peaks
 from wattcast.sources import feed as fd
 from wattcast.sources.archive import SYSTEM_TOTAL_AREAS
-from wattcast.sources.store import VersionedTable
+from wattcast.sources.store import DatedTable
 from wattcast.streaming.source import run_until_caught_up, table_stream
 
 LATEST_COLUMNS = ["zone", "ts_utc", "ts_local", "load", "is_verified", "fetched_at"]
@@ -27,11 +29,6 @@ def ranked_items(pages: DataFrame) -> DataFrame:
     return items.select(*LATEST_COLUMNS, rank.alias("_rank"))
 
 
-def merge_latest(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    rows = incoming if existing is None else existing.unionByName(incoming)
-    return keep_first(rows, ["zone", "ts_utc"], ["_rank"], latest=True).select(*LATEST_COLUMNS, "_rank")
-
-
 def write_quarantine(batch: DataFrame, path: str, epoch: int) -> None:
     """Rejected pages and items of one batch; a replayed epoch overwrites its own partition."""
     (
@@ -41,28 +38,28 @@ def write_quarantine(batch: DataFrame, path: str, epoch: int) -> None:
     )
 
 
-def latest_load_stream(spark: SparkSession, data_dir: str, name: str, on_merge=None) -> VersionedTable:
-    """Runs the feed stream into the keyed table ``name`` until caught up."""
-    base = job_dir(spark, data_dir, name)
-    latest = VersionedTable(spark, base + "/latest")
+def latest_table(spark: SparkSession, data_dir: str, name: str) -> DatedTable:
+    return DatedTable(spark, job_dir(spark, data_dir, name, "latest"), ["zone", "ts_utc"])
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        write_quarantine(batch, base + "/quarantine", epoch)
-        incoming = ranked_items(batch)
-        existing = latest.read()
-        merged = latest.commit(merge_latest(existing, incoming), reads_self=existing is not None)
-        if on_merge is not None:
-            on_merge(merged, incoming, epoch)
 
-    run_until_caught_up(table_stream(spark, data_dir, "load_feed_pages", files_per_batch=1), handle, base + "/checkpoint")
-    return latest
+def latest_rows(table: DatedTable, pages: DataFrame) -> DataFrame:
+    rows = table.read()
+    return (ranked_items(pages).limit(0) if rows is None else rows).select(*LATEST_COLUMNS)
 
 
 def feed_stream_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest fetched value of every area-hour, maintained as pages stream in."""
-    open_tables(spark, data_dir)
-    latest = latest_load_stream(spark, data_dir, "feed_stream_latest")
-    return latest.read().select(*LATEST_COLUMNS)
+    """The latest fetched value of every area-hour, maintained as pages stream in.
+    A batch reads and writes only the dates of its own items."""
+    t = open_tables(spark, data_dir)
+    base = job_dir(spark, data_dir, "feed_stream_latest")
+    latest = latest_table(spark, data_dir, "feed_stream_latest")
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        write_quarantine(batch, base + "/quarantine", epoch)
+        latest.merge(ranked_items(batch))
+
+    run_until_caught_up(table_stream(spark, data_dir, "load_feed_pages"), handle, base + "/checkpoint")
+    return latest_rows(latest, t.load_feed_pages)
 
 
 def feed_stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,27 +68,41 @@ def feed_stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(job_dir(spark, data_dir, "feed_stream_latest", "quarantine")).drop("epoch")
 
 
+def touched_days(changes: DataFrame) -> DataFrame:
+    """The zones' local days that changed rows lie in now, or did before: a
+    correction can move an hour to another day."""
+    both = F.explode(F.array(F.to_date("ts_local"), F.to_date("before.ts_local"))).alias("date")
+    return changes.select("zone", both).filter(F.col("date").isNotNull()).distinct()
+
+
+def peaks_of_days(latest: DatedTable, days: DataFrame) -> DataFrame:
+    """Daily peaks of ``days`` (zone, date); a day that has lost all its hours has 0."""
+    dates = [r.date for r in days.select("date").distinct().collect()]
+    # A local day lies within the UTC dates around it.
+    near = {d + timedelta(days=n) for d in dates for n in (-1, 0, 1)}
+    fresh = daily_peaks(latest.read(sorted(near))).select(*DAILY_COLUMNS)
+    return days.join(fresh, ["zone", "date"], "left").fillna(0, ["hours"]).select(*DAILY_COLUMNS)
+
+
 def daily_peak_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's daily peak, recomputed for the days a batch touches (so a
-    correction replaces the earlier value before the maximum is taken); the
-    updated rows of each batch are appended to an update log."""
-    open_tables(spark, data_dir)
+    """Each zone's daily peak from the latest loads, as pages stream in. The days
+    that a batch changes are written to an update log, one partition a batch."""
+    t = open_tables(spark, data_dir)
     base = job_dir(spark, data_dir, "daily_peak_stream")
-    daily = VersionedTable(spark, base + "/daily")
-
-    def on_merge(merged: DataFrame, incoming: DataFrame, epoch: int) -> None:
-        touched = incoming.select("zone", F.to_date("ts_local").alias("date")).distinct()
-        rows = merged.withColumn("date", F.to_date("ts_local")).join(touched, ["zone", "date"], "left_semi")
-        fresh = daily_peaks(rows.drop("date")).select(*DAILY_COLUMNS)
-        existing = daily.read()
-        kept = None if existing is None else existing.join(touched, ["zone", "date"], "left_anti")
-        table = fresh if kept is None else kept.unionByName(fresh)
-        daily.commit(table, reads_self=existing is not None)
-        (
-            fresh.withColumn("epoch", F.lit(epoch))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch").parquet(base + "/updates")
-        )
-
-    latest_load_stream(spark, data_dir, "daily_peak_stream", on_merge=on_merge)
-    return daily.read().select(*DAILY_COLUMNS)
+    latest = latest_table(spark, data_dir, "daily_peak_stream")
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        changes = latest.changes(ranked_items(batch))
+        touched = f"{base}/touched/batch={epoch}"
+        # A batch that is replayed after its merge finds no changes, but its days are here.
+        if not changes.isEmpty():
+            touched_days(changes).write.mode("overwrite").parquet(touched)
+            latest.apply(changes)
+        try:
+            days = spark.read.parquet(touched)
+        except AnalysisException:
+            return
+        peaks_of_days(latest, days).write.mode("overwrite").parquet(f"{base}/updates/batch={epoch}")
+
+    run_until_caught_up(table_stream(spark, data_dir, "load_feed_pages"), handle, base + "/checkpoint")
+    return daily_peaks(latest_rows(latest, t.load_feed_pages)).select(*DAILY_COLUMNS)

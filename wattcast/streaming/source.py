@@ -7,13 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+# Files that one batch takes in at most.
+BATCH_FILES = 1000
+
+
+def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = BATCH_FILES) -> DataFrame:
     """Streams the files of table ``name``, a folder of part files or one file,
     as they land in ``base_dir``."""
     path = os.path.join(base_dir, f"{name}.parquet")
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch)
     table = spark._jvm.org.apache.hadoop.fs.Path(path)
     if table.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(table).isDirectory():
         return reader.parquet(path)

@@ -6,11 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.operators.series import keep_first
 from wattcast.plans.common import job_dir, open_tables
 from wattcast.sources import weather as wx
 from wattcast.sources.stations import station_roster
-from wattcast.sources.store import VersionedTable
+from wattcast.sources.store import DatedTable
 from wattcast.streaming.source import run_until_caught_up, table_stream
 
 RAW_COLUMNS = ["zone", "airport_code", "ts_utc", "temp_F", "rel_hum", "precip_raw", "wind_mph", "wind_deg"]
@@ -22,15 +21,14 @@ def weather_stream_station_hours(spark: SparkSession, data_dir: str, endpoint: s
     the arrival order."""
     t = open_tables(spark, data_dir)
     base = job_dir(spark, data_dir, "weather_stream")
-    readings = VersionedTable(spark, base + "/readings")
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        rows = wx.decode_readings(batch.filter(F.col("endpoint") == endpoint))
-        incoming = rows.select(*RAW_COLUMNS, F.struct("requested_at", "response_id").alias("_rank"))
-        existing = readings.read()
-        union = incoming if existing is None else existing.unionByName(incoming)
-        merged = keep_first(union, ["zone", "airport_code", "ts_utc"], ["_rank"], latest=True)
-        readings.commit(merged, reads_self=existing is not None)
-
-    run_until_caught_up(table_stream(spark, data_dir, "weather_payloads", files_per_batch=1), handle, base + "/checkpoint")
-    return wx.finish_readings(readings.read(), station_roster(t.anchor_stations))
+    readings = DatedTable(spark, base + "/readings", ["zone", "airport_code", "ts_utc"])
+
+    def ranked(payloads: DataFrame) -> DataFrame:
+        rows = wx.decode_readings(payloads.filter(F.col("endpoint") == endpoint))
+        return rows.select(*RAW_COLUMNS, F.struct("requested_at", "response_id").alias("_rank"))
+
+    run_until_caught_up(
+        table_stream(spark, data_dir, "weather_payloads"), lambda batch, epoch: readings.merge(ranked(batch)), base + "/checkpoint"
+    )
+    rows = readings.read()
+    return wx.finish_readings(ranked(t.weather_payloads).limit(0) if rows is None else rows, station_roster(t.anchor_stations))
