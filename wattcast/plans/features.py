@@ -195,10 +195,14 @@ def macro_average(scores: DataFrame, cols: Sequence[str] = ("rmse", "mae", "mape
 
 
 def features_from_tables(t) -> DataFrame:
-    """Training features from the landed tables (archive, weather, stations)."""
-    load = season_rows(clean_archive(t.load_archive))
-    weather = history_zone_weather(t.weather_payloads, station_roster(t.anchor_stations))
-    return build_features(load, weather)
+    """Training features from the landed tables (archive, weather, stations);
+    without the weather columns' values where no weather has landed."""
+    return build_features(season_rows(clean_archive(t.load_archive)), season_weather(t))
+
+
+def season_weather(t) -> DataFrame | None:
+    payloads, stations = t.find("weather_payloads"), t.find("anchor_stations")
+    return None if payloads is None or stations is None else history_zone_weather(payloads, station_roster(stations))
 
 
 # Jobs: (spark, data_dir) -> DataFrame

@@ -184,9 +184,9 @@ def feed_revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the archive and every feed fetch into the persistent history table
-    keyed by (zone, ts_utc), rewriting only dates that change, and returns the table."""
+    keyed by (zone, ts_utc), rewriting only months that change, and returns the table."""
     t = open_tables(spark, data_dir)
-    table = DatedTable(spark, job_dir(spark, data_dir, "load_history"), ["zone", "ts_utc"])
+    table = DatedTable(spark, job_dir(spark, data_dir, "load_history"), ["zone", "ts_utc"], "month")
     found = history_candidates(t.load_archive, t.load_feed_pages)
     table.merge(found)
     rows = table.read()

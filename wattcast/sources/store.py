@@ -1,9 +1,9 @@
 """A keyed table in date partitions, for merges that must survive a stop at any moment.
 
-Every date has two places. A merge writes the dates that it changes to the place not
-in use, and then appends to a small log which place holds each of them. Readers
-follow the log, so what an interrupted merge has written is never read, and is
-overwritten by the next one. No date is ever kept more than twice.
+Every partition has two places. A merge writes the partitions that it changes to the
+place not in use, and then appends to a small log which place holds each of them.
+Readers follow the log, so what an interrupted merge has written is never read, and is
+overwritten by the next one. No partition is ever kept more than twice.
 """
 
 from __future__ import annotations
@@ -20,17 +20,20 @@ from wattcast.operators.series import keep_first
 
 class DatedTable:
     """One row for each of ``keys``, which include the UTC instant ``time``: that
-    with the greatest ``_rank``, a column that every row brings along."""
+    with the greatest ``_rank``, a column that every row brings along.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], time: str = "ts_utc"):
+    A partition holds a ``period``: a day suits tables that change all the time, a
+    month long histories, whose files would be small otherwise."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], period: str = "day", time: str = "ts_utc"):
         self.spark = spark
         self.keys = list(keys)
-        self.day = F.to_date(time)
+        self.day = F.to_date(F.date_trunc(period, time))  # the first one of its period
         self.data_path = path + "/data"
         self.log_path = path + "/commits"
 
     def places(self) -> dict[dt.date, int]:
-        """The place in use of each date."""
+        """The place in use of each partition."""
         try:
             log = self.spark.read.parquet(self.log_path)
         except AnalysisException:
@@ -38,7 +41,7 @@ class DatedTable:
         return {r.day: r.place for r in log.groupBy("day").agg(F.max_by("place", "version").alias("place")).collect()}
 
     def read(self, days: Sequence[dt.date] | None = None) -> DataFrame | None:
-        """The rows of ``days``, or all; None where there are none yet."""
+        """The rows of the partitions that begin with ``days``, or all; None where there are none yet."""
         places = self.places()
         paths = [f"{self.data_path}/_place={places[d]}/_day={d}" for d in (places if days is None else days) if d in places]
         return self.spark.read.parquet(*paths) if paths else None
@@ -55,7 +58,7 @@ class DatedTable:
         return joined.filter(F.col("before").isNull() | (F.col("_rank") > F.col("before._rank"))).checkpoint()
 
     def apply(self, changes: DataFrame) -> None:
-        """Writes :meth:`changes`, and with them only the dates that they lie in."""
+        """Writes :meth:`changes`, and with them only the partitions that they lie in."""
         days = self._days(changes)
         if not days:
             return

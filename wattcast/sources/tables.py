@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 INPUT_TABLES = ("anchor_stations", "load_archive", "load_feed_pages", "weather_payloads", "forecast_runs")
@@ -27,5 +28,14 @@ class Tables:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
 
+    def find(self, name: str) -> DataFrame | None:
+        """The table, or None where it has not landed."""
+        try:
+            return getattr(self, name)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
     def path(self, name: str) -> str:
         return os.path.join(self.base_dir, f"{name}.parquet")

@@ -21,7 +21,7 @@ def weather_stream_station_hours(spark: SparkSession, data_dir: str, endpoint: s
     the arrival order."""
     t = open_tables(spark, data_dir)
     base = job_dir(spark, data_dir, "weather_stream")
-    readings = DatedTable(spark, base + "/readings", ["zone", "airport_code", "ts_utc"])
+    readings = DatedTable(spark, base + "/readings", ["zone", "airport_code", "ts_utc"], "month")
 
     def ranked(payloads: DataFrame) -> DataFrame:
         rows = wx.decode_readings(payloads.filter(F.col("endpoint") == endpoint))
