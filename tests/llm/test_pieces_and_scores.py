@@ -55,3 +55,19 @@ def test_held_out_documents_are_told_apart(spark):
     assert right >= 190
     unknown = cotraining.score_quality(docs, known.limit(0)).collect()
     assert len(unknown) == 401 and {r.quality_score for r in unknown} == {None}
+
+    # Few labels do, those of one kind do not.
+    few = cotraining.score_quality(docs, known.filter("doc_id in (1, 4)")).collect()
+    assert len(few) == 401 and all(0 <= r.quality_score <= 1 for r in few)
+    one_kind = cotraining.score_quality(docs, known.filter("quality = 1")).collect()
+    assert {r.quality_score for r in one_kind} == {None}
+
+
+def test_all_unlabelled_documents_are_judged(spark, monkeypatch):
+    # Made-up documents. At a threshold of one half, a model is sure of each.
+    docs = spark.createDataFrame([(i, f"{'calm' if i % 2 else 'loud'} w{i}", "en", "s") for i in range(1000)], "doc_id long, text string, lang string, source string")
+    labelled = cotraining.with_views(docs.filter("doc_id < 100")).selectExpr("doc_id", "cast(doc_id % 2 AS double) AS label", *cotraining.VIEWS)
+    seen = []
+    monkeypatch.setattr(cotraining, "_some", lambda df, most, salt: (seen.append(df.count()), df)[1])
+    cotraining.CoTrained(labelled, docs.filter("doc_id >= 100"), rounds=1, sure=0.5)
+    assert seen == [900, 900]

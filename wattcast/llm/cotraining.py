@@ -11,16 +11,20 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattcast.llm.staging import staged, words
+from wattcast.plans.common import bounded_broadcast
 from wattcast.sources.tables import read_table
 
 ROUNDS = 2
 SURE = 0.95
-# Most labelled and most unlabelled documents that the models are fitted to.
+# About so many labelled documents are fitted to at most, and as many of those that
+# a model has labelled for the other one in a round.
 FITTED = 5_000
+# Of each label, labelled documents from which a fifth is kept for calibration.
+ENOUGH = 10
 VIEWS = {"content": 1 << 15, "page": 1 << 10}
 
 
@@ -76,22 +80,38 @@ def _second(vector: str) -> Column:
 class CoTrained:
     """The models of both views, their calibrations and the one that combines them."""
 
-    def __init__(self, labelled: DataFrame, unlabelled: DataFrame, rounds: int = ROUNDS, sure: float = SURE):
-        """``labelled`` has both views and a label of 0.0 or 1.0. A fifth of it
-        is kept for calibration."""
-        apart = F.pmod(F.xxhash64(F.lit("apart"), "doc_id"), F.lit(5)) == 0
-        known = labelled.filter(~apart).select("label", *VIEWS)
+    def __init__(self, labelled: DataFrame, unlabelled: DataFrame, rounds: int = ROUNDS, sure: float = SURE, fitted: int = FITTED):
+        """``labelled`` has both views and labels of 0.0 and 1.0. A fifth of each is
+        kept for calibration; where there are too few for that, all serve both ends.
+        Each round, both models judge all ``unlabelled`` documents (doc_id, text, lang, source)."""
+        place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
+        labelled = staged(labelled.withColumn("apart", place % 5 == 0), "calibration-parts")
+        few = labelled.groupBy("label").count().agg(F.min("count")).first()[0] < ENOUGH
+        known = labelled.filter(F.lit(few) | ~F.col("apart")).select("label", *VIEWS)
         self.views = {view: _fit(known, view) for view in VIEWS}
         for _ in range(rounds):
-            taught = {}
-            for learner, teacher in zip(VIEWS, reversed(VIEWS), strict=True):
-                p = _second(f"{teacher}_p")
-                said = self.views[teacher].transform(unlabelled).filter((p >= sure) | (p <= 1 - sure))
-                taught[learner] = _fit(known.union(said.select((p >= sure).cast("double"), *VIEWS)), learner)
-            self.views = taught
-        held = self._margins(labelled.filter(apart))
-        self.calibrations = {view: _fit(held, f"{view}_margin", 0.0) for view in VIEWS}
-        self.both = _fit(self._calibrated(held), "odds", 0.0)
+            taught = self._lessons(unlabelled, sure, fitted)
+            self.views = {view: _fit(known.union(taught.filter(F.col("learner") == view).select("label", *VIEWS)), view) for view in VIEWS}
+        held = self._margins(labelled.filter(F.lit(few) | F.col("apart")))
+        self.calibrations = {view: _fit(held, f"{view}_margin", 0.001) for view in VIEWS}
+        self.both = _fit(self._calibrated(held), "odds", 0.001)
+
+    def _lessons(self, unlabelled: DataFrame, sure: float, fitted: int) -> DataFrame:
+        """What each model is sure of among all ``unlabelled`` documents, for the other
+        one to learn (``learner``). All are judged; about ``fitted`` a learner are returned."""
+        judged = with_views(unlabelled)
+        for model in self.views.values():
+            judged = model.transform(judged)
+        said = []
+        for learner, teacher in zip(VIEWS, reversed(VIEWS), strict=True):
+            p = _second(f"{teacher}_p")
+            label = F.when(p >= sure, 1.0).when(p <= 1 - sure, 0.0)
+            said.append(F.struct(F.lit(learner).alias("learner"), label.alias("label")))
+        judged = judged.select("doc_id", F.explode(F.array(*said)).alias("said")).select("doc_id", "said.*")
+        judged = staged(judged.filter(F.col("label").isNotNull()), "sure-labels")
+        chosen = [_some(judged.filter(F.col("learner") == view), fitted, 2) for view in VIEWS]
+        lessons = unlabelled.join(bounded_broadcast(chosen[0].union(chosen[1])), "doc_id")
+        return staged(with_views(lessons).select("learner", "label", *VIEWS), "lessons")
 
     def _margins(self, rows: DataFrame) -> DataFrame:
         for view, model in self.views.items():
@@ -116,20 +136,19 @@ def score_quality(docs: DataFrame, labels: DataFrame, fitted: int = FITTED) -> D
     """Scores all ``docs`` (doc_id, text, lang, source) after co-training on
     ``labels`` (doc_id, quality).
 
-    At most about ``fitted`` labelled and as many unlabelled documents are
-    fitted to, chosen by id. Null texts count as empty, null labels as
-    missing; without any label all scores are null.
+    At most about ``fitted`` labelled documents are fitted to, chosen by id, and as many
+    that the models have labelled. Null texts count as empty, null labels as missing. All
+    scores are null unless there are labels of both kinds.
     """
     names = ["doc_id", "text", "lang", "source"]
     labels = labels.filter("quality is not null").groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
     docs = docs.select(*names)
     chosen = staged(with_views(docs.join(_some(labels, fitted, 1), "doc_id")).select("doc_id", "label", *VIEWS), "labelled")
     scores = ["content_score", "page_score", "quality_score"]
-    if chosen.isEmpty():
+    if chosen.select("label").distinct().count() < 2:
         return docs.select("doc_id", *(F.lit(None).cast("double").alias(s) for s in scores))
-    others = _some(docs.select("doc_id").join(labels, "doc_id", "left_anti"), fitted, 2)
-    pool = staged(with_views(docs.join(others.distinct(), "doc_id")).select("doc_id", *VIEWS), "unlabelled")
-    return CoTrained(chosen, pool).score(with_views(docs)).select("doc_id", *scores)
+    unlabelled = docs.join(labels.select("doc_id"), "doc_id", "left_anti")
+    return CoTrained(chosen, unlabelled, fitted=fitted).score(with_views(docs)).select("doc_id", *scores)
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
