@@ -69,5 +69,5 @@ def test_all_unlabelled_documents_are_judged(spark, monkeypatch):
     labelled = cotraining.with_views(docs.filter("doc_id < 100")).selectExpr("doc_id", "cast(doc_id % 2 AS double) AS label", *cotraining.VIEWS)
     seen = []
     monkeypatch.setattr(cotraining, "_some", lambda df, most, salt: (seen.append(df.count()), df)[1])
-    cotraining.CoTrained(labelled, docs.filter("doc_id >= 100"), rounds=1, sure=0.5)
+    cotraining.CoTrained(labelled, docs, labelled.select("doc_id"), rounds=1, sure=0.5)
     assert seen == [900, 900]

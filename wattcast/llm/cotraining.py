@@ -80,26 +80,27 @@ def _second(vector: str) -> Column:
 class CoTrained:
     """The models of both views, their calibrations and the one that combines them."""
 
-    def __init__(self, labelled: DataFrame, unlabelled: DataFrame, rounds: int = ROUNDS, sure: float = SURE, fitted: int = FITTED):
+    def __init__(self, labelled: DataFrame, docs: DataFrame, known_ids: DataFrame, rounds: int = ROUNDS, sure: float = SURE, fitted: int = FITTED):
         """``labelled`` has both views and labels of 0.0 and 1.0. A fifth of each is
         kept for calibration; where there are too few for that, all serve both ends.
-        Each round, both models judge all ``unlabelled`` documents (doc_id, text, lang, source)."""
+        Each round, both models judge all ``docs`` (doc_id, text, lang, source), and
+        learn from those whose label isn't known (``known_ids``)."""
         place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
         labelled = staged(labelled.withColumn("apart", place % 5 == 0), "calibration-parts")
         few = labelled.groupBy("label").count().agg(F.min("count")).first()[0] < ENOUGH
         known = labelled.filter(F.lit(few) | ~F.col("apart")).select("label", *VIEWS)
         self.views = {view: _fit(known, view) for view in VIEWS}
         for _ in range(rounds):
-            taught = self._lessons(unlabelled, sure, fitted)
+            taught = self._lessons(docs, known_ids, sure, fitted)
             self.views = {view: _fit(known.union(taught.filter(F.col("learner") == view).select("label", *VIEWS)), view) for view in VIEWS}
         held = self._margins(labelled.filter(F.lit(few) | F.col("apart")))
         self.calibrations = {view: _fit(held, f"{view}_margin", 0.001) for view in VIEWS}
         self.both = _fit(self._calibrated(held), "odds", 0.001)
 
-    def _lessons(self, unlabelled: DataFrame, sure: float, fitted: int) -> DataFrame:
-        """What each model is sure of among all ``unlabelled`` documents, for the other
-        one to learn (``learner``). All are judged; about ``fitted`` a learner are returned."""
-        judged = with_views(unlabelled)
+    def _lessons(self, docs: DataFrame, known_ids: DataFrame, sure: float, fitted: int) -> DataFrame:
+        """What each model is sure of among all unlabelled documents, for the other one
+        to learn (``learner``). All are judged; about ``fitted`` a learner are returned."""
+        judged = with_views(docs)
         for model in self.views.values():
             judged = model.transform(judged)
         said = []
@@ -108,9 +109,10 @@ class CoTrained:
             label = F.when(p >= sure, 1.0).when(p <= 1 - sure, 0.0)
             said.append(F.struct(F.lit(learner).alias("learner"), label.alias("label")))
         judged = judged.select("doc_id", F.explode(F.array(*said)).alias("said")).select("doc_id", "said.*")
-        judged = staged(judged.filter(F.col("label").isNotNull()), "sure-labels")
+        # Known documents leave here, and not before, as no texts are exchanged then.
+        judged = staged(judged.filter(F.col("label").isNotNull()).join(known_ids, "doc_id", "left_anti"), "sure-labels")
         chosen = [_some(judged.filter(F.col("learner") == view), fitted, 2) for view in VIEWS]
-        lessons = unlabelled.join(bounded_broadcast(chosen[0].union(chosen[1])), "doc_id")
+        lessons = docs.join(bounded_broadcast(chosen[0].union(chosen[1])), "doc_id")
         return staged(with_views(lessons).select("learner", "label", *VIEWS), "lessons")
 
     def _margins(self, rows: DataFrame) -> DataFrame:
@@ -147,8 +149,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, fitted: int = FITTED) -> D
     scores = ["content_score", "page_score", "quality_score"]
     if chosen.select("label").distinct().count() < 2:
         return docs.select("doc_id", *(F.lit(None).cast("double").alias(s) for s in scores))
-    unlabelled = docs.join(labels.select("doc_id"), "doc_id", "left_anti")
-    return CoTrained(chosen, unlabelled, fitted=fitted).score(with_views(docs)).select("doc_id", *scores)
+    return CoTrained(chosen, docs, labels.select("doc_id"), fitted=fitted).score(with_views(docs)).select("doc_id", *scores)
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
