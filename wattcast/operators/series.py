@@ -21,20 +21,17 @@ def _cols(cs) -> list[Column]:
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence, latest: bool = False) -> DataFrame:
     """One whole row per key: the row with the smallest ``order`` tuple
-    (or the largest, with ``latest=True``).
+    (or the largest, with ``latest=True``); the other columns decide ties.
 
-    Written as a grouped ``min``/``max`` of a struct so Spark combines rows
-    map-side before the shuffle, instead of sorting every row in a window.
-    ``order`` must be non-null and should make the winner unique.
+    Rows are shuffled and sorted once. A grouped ``min`` of a struct would sort
+    them before the shuffle too, and so would a filtered row number; as few keys
+    repeat, neither would have much to drop there.
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]
-    packed = F.struct(
-        F.struct(*_cols(order)).alias("o"),
-        F.struct(*[F.col(c) for c in others]).alias("r"),
-    )
-    pick = F.max(packed) if latest else F.min(packed)
-    return df.groupBy(*keys).agg(pick.alias("_w")).select(*keys, *[F.col("_w.r." + c).alias(c) for c in others])
+    ranked = [c.desc() if latest else c.asc() for c in _cols([*order, *others])]
+    before = F.lag(F.lit(True)).over(Window.partitionBy(*keys).orderBy(*ranked))
+    return df.withColumn("_before", before).filter(F.col("_before").isNull()).select(*keys, *others)
 
 
 def lag_rows(df: DataFrame, keys: Sequence[str], order: str, col: str, n: int, out: str) -> DataFrame:
