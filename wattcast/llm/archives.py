@@ -8,6 +8,7 @@ import hashlib
 import io
 import re
 import uuid
+import zlib
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -32,10 +33,13 @@ RECORD = {
     "payload_bytes": "long",
     "payload_digest": "string",
     "refers_to": "string",
+    "problem": "string",
 }
 ARROW = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
 HTTP_END = re.compile(rb"\r?\n\r?\n")
 BATCH_BYTES = 8 << 20
+# Keeps archives, which are read whole, well below the 2 GB of a binary value.
+RECORDS_A_FILE = 10_000
 
 
 def digest(data: bytes) -> str:
@@ -53,7 +57,7 @@ def http_parts(block: bytes) -> tuple[bytes, bytes]:
 
 def _described(block: bytes, **known) -> dict:
     header, payload = http_parts(block)
-    return known | {
+    return dict.fromkeys(RECORD) | known | {
         "block": block,
         "http_header": header.decode("utf-8", "replace"),
         "payload_bytes": len(payload),
@@ -61,6 +65,17 @@ def _described(block: bytes, **known) -> dict:
     }
 
 
+def _problem(name: str, reason: str) -> dict:
+    return dict.fromkeys(RECORD) | {"block": b"", "problem": f"{name}: {reason}"}
+
+
+def _block(stream: io.BufferedIOBase, length: int) -> bytes:
+    block = stream.read(length)
+    if len(block) < length:
+        raise EOFError(f"{length} bytes were declared, {len(block)} are there")
+    return block
+
+
 def arc_records(stream: io.BufferedIOBase, name: str) -> Iterator[dict]:
     """Records of one ARC file with the fields that WARC wants.
 
@@ -77,7 +92,7 @@ def arc_records(stream: io.BufferedIOBase, name: str) -> Iterator[dict]:
         parts = line.rstrip(b"\r\n").rsplit(b" ", 4 if first else len(fields))
         if len(parts) < 2 or not parts[-1].isdigit() or not first and len(parts) <= len(fields):
             continue
-        block = stream.read(int(parts[-1]))
+        block = _block(stream, int(parts[-1]))
         position += len(block)
         if first:
             fields = ARC_FIELDS.get(block[:1].decode("latin-1"), ARC_FIELDS["1"])
@@ -91,7 +106,6 @@ def arc_records(stream: io.BufferedIOBase, name: str) -> Iterator[dict]:
             ip=ip,
             mime=mime,
             date=f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:14]}Z",
-            refers_to=None,
         )
         key = f"{name} {at} {known['payload_digest']}"
         yield known | {"record_id": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, key)}>"}
@@ -107,7 +121,10 @@ def warc_records(stream: io.BufferedIOBase, name: str) -> Iterator[dict]:
         while (line := stream.readline()).strip():
             key, _, value = line.partition(b":")
             fields[key.decode("latin-1").lower()] = value.strip().decode("utf-8", "replace")
-        block = stream.read(int(fields["content-length"]))
+        if not fields.get("content-length", "").isdecimal():
+            yield _problem(name, f"no length for record {fields.get('warc-record-id')}")
+            continue
+        block = _block(stream, int(fields["content-length"]))
         record = _described(
             block,
             record_id=fields.get("warc-record-id"),
@@ -123,11 +140,26 @@ def warc_records(stream: io.BufferedIOBase, name: str) -> Iterator[dict]:
         yield record
 
 
+def _readable(parse: Callable[[io.BufferedIOBase, str], Iterator[dict]], stream: io.BufferedIOBase, name: str) -> Iterator[dict]:
+    """The records of a file up to where it is damaged, then one with the reason."""
+    try:
+        yield from parse(stream, name)
+    except (EOFError, OSError, zlib.error) as e:
+        yield _problem(name, str(e))
+
+
 def read_archives(
     spark: SparkSession, path: str, parse: Callable[[io.BufferedIOBase, str], Iterator[dict]], blocks: bool = False
 ) -> DataFrame:
     """The records of all files in a folder, plain or gzipped, with their
-    content only if ``blocks``. Files are read as streams, record by record."""
+    content only if ``blocks``.
+
+    Each file is held in memory as it is stored, and unpacked record by record.
+    Where a file is cut off or damaged, or a record has no length, a row with
+    nothing but ``problem`` says so; what comes before it is kept, and so are
+    later records where the next one can be found. Empty files and folders have
+    no records; a missing folder is an error.
+    """
     columns = RECORD | ({"block": "binary"} if blocks else {})
     schema = pa.schema([(k, ARROW[v]) for k, v in columns.items()])
 
@@ -138,7 +170,7 @@ def read_archives(
                 if stream.getbuffer()[:2] == b"\x1f\x8b":
                     stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
                 rows, size = [], 0
-                for record in parse(stream, name):
+                for record in _readable(parse, stream, name):
                     rows.append({k: record[k] for k in columns})
                     size += len(record["block"]) if blocks else 500
                     if size > BATCH_BYTES:
@@ -181,16 +213,40 @@ def convert(spark: SparkSession, arc_path: str, first: Column | None = None) ->
     Of captures with equal payloads the one with the smallest ``first`` stays
     a response (by default the earliest), the others become revisits of it.
     The archives are read twice: once for the digests, once for the content,
-    which is shuffled by its record's identifier, so evenly.
+    which is shuffled by its record's identifier, so evenly. Damaged records
+    are left out; :func:`read_archives` lists them.
     """
     first = F.struct("date", "record_id") if first is None else first
     found = read_archives(spark, arc_path, arc_records).filter("type = 'response'")
     found = staged(found.select("record_id", "payload_digest", first.alias("first")), "captures")
     originals = found.groupBy("payload_digest").agg(F.min_by("record_id", F.struct("first", "record_id")).alias("original"))
     revisits = found.join(originals, "payload_digest").filter("record_id <> original").select("record_id", "original")
-    full = read_archives(spark, arc_path, arc_records, blocks=True).join(revisits, "record_id", "left")
+    full = read_archives(spark, arc_path, arc_records, blocks=True).filter("problem is null").join(revisits, "record_id", "left")
     path = new_folder(found, "warc")
     record = full.select(F.struct("*").alias("r"))
     text = record.select(_warc_text(F.col("r")).alias("value"))
-    text.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
+    text.write.option("maxRecordsPerFile", RECORDS_A_FILE).option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
     return path
+
+
+def captures(spark: SparkSession, warc_path: str, name: Column | None = None) -> DataFrame:
+    """(name, payload_bytes, payload_digest, record_type, refers_to) for each
+    capture in a folder of WARC files.
+
+    ``name`` is what records are called here, by default their identifiers. A
+    revisit refers to the capture that it repeats and has the length of its
+    payload; both are null where that capture isn't in the folder.
+    """
+    name = F.col("record_id") if name is None else name
+    found = read_archives(spark, warc_path, warc_records).filter("type <> 'warcinfo'").withColumn("name", name)
+    found = staged(found.select("record_id", "type", "name", "payload_bytes", "payload_digest", "refers_to"), "warc-index")
+    original = found.filter("type = 'response'").select(
+        F.col("record_id").alias("original"), F.col("name").alias("original_name"), F.col("payload_bytes").alias("bytes")
+    )
+    return found.join(original, F.col("refers_to") == F.col("original"), "left").select(
+        "name",
+        F.coalesce("payload_bytes", "bytes").alias("payload_bytes"),
+        "payload_digest",
+        F.col("type").alias("record_type"),
+        F.col("original_name").alias("refers_to"),
+    )

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.llm.staging import words
+from wattcast.llm.staging import set_apart, words
 from wattcast.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -130,14 +130,11 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     of eight, fail whatever the rules say. Stop words are judged only in
     languages with a list. Columns already called like the new ones are replaced.
     """
-    docs = docs.drop("measures", "broken", "base_failed", "kept")
+    docs, named = set_apart(docs.drop("measures", "broken", "base_failed", "kept"), "text", "lang")
     m = lambda name: F.col(f"measures.{name}")
     failed = (m("n_words") < 20) | (100 * m("n_repeat_words") > 30 * m("n_words"))
-    return (
-        measured(docs)
-        .withColumns({"broken": broken_rules(rules), "base_failed": failed})
-        .withColumn("kept", ~F.col("base_failed") & (F.size("broken") == 0))
-    )
+    judged = measured(docs).withColumns({"broken": broken_rules(rules), "base_failed": failed})
+    return named(judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken") == 0)))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

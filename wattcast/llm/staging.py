@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,3 +30,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def set_apart(df: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``df`` with all columns but the ``used`` ones under names that clash with
+    none, and a function that gives a result its columns' own names again."""
+    own = {f"other column {i}": c for i, c in enumerate(df.columns) if c.lower() not in used}
+    apart = {c: name for name, c in own.items()}
+    return df.toDF(*[apart.get(c, c) for c in df.columns]), lambda found: found.toDF(*[own.get(c, c) for c in found.columns])

@@ -15,7 +15,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.llm.staging import staged
+from wattcast.llm.staging import set_apart, staged
 from wattcast.plans.common import bounded_broadcast
 from wattcast.sources.tables import read_table
 
@@ -105,7 +105,7 @@ def judge_urls(
     already called like the new ones are replaced.
     """
     new = ("host", "path", "rule", "verdict", "mined_rule")
-    pages = pages.drop(*new)
+    pages, named = set_apart(pages.drop(*new), "url")
     host, path = host_and_path(F.col("url"))
     rule, listed = listed_rule(rules)
     parsed = pages.withColumns({"host": host, "path": path}).withColumns(
@@ -124,7 +124,7 @@ def judge_urls(
     )
     held = F.col("_listed").isNull() & (F.col("_tokens") == F.col("_matched"))
     verdict = F.coalesce("_listed", F.when(F.col("mined_rule").isNotNull(), "block").otherwise("allow"))
-    return parsed.join(matched, held, "left").withColumn("verdict", verdict).select(*pages.columns, *new)
+    return named(parsed.join(matched, held, "left").withColumn("verdict", verdict).select(*pages.columns, *new))
 
 
 def page_url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
