@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -109,6 +110,20 @@ def test_a_common_line_is_sent_once_for_each_chunk(spark):
     assert 0 < sent(2) <= 48 < 70 < sent(repeated_text.COMMON)
 
 
+def test_fingerprints_need_little_memory():
+    # Made-up bytes in 400 texts, some of which repeat.
+    texts = [np.random.default_rng(i % 300).integers(97, 123, 5000, np.uint8) for i in range(400)]
+    data, starts, none = np.concatenate(texts), np.arange(401) * 5000, np.zeros(0, np.uint64)
+    tracemalloc.start()
+    first, size, key = repeated_text._stretches(data, starts, none)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 * len(data)
+    assert size.sum() == 400 * (5000 - repeated_text.PASSAGE + 1) and (np.diff(first) > 0).all()
+    own = [key[np.searchsorted(first, i * 5000) : np.searchsorted(first, i * 5000 + 5000)] for i in (0, 300)]
+    assert np.array_equal(*own)
+
+
 def test_suffixes_are_in_order_also_from_disk(monkeypatch):
     draw = random.Random(5)
     for limit in (1 << 22, 5):

@@ -35,6 +35,8 @@ GRAM = 20
 # Bytes of text in a chunk, passages in a stretch (as many as a mask has bits),
 # and chunks for each task that sorts.
 CHUNK = 4 << 20
+# Bytes of text fingerprinted in one step; a longer text makes a step of its own.
+STEP = 512 << 10
 STRETCH = 64
 CHUNKS_A_TASK = 2
 # Stretches with one fingerprint, in all documents, from which it is very common.
@@ -66,7 +68,16 @@ def _unpack(rows: pa.Scalar) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarr
 
 def _stretches(data: np.ndarray, starts: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First passage, number of passages and fingerprint of each stretch of
-    passages with one fingerprint; those with a ``common`` one stand alone."""
+    passages with one fingerprint; those with a ``common`` one stand alone.
+    No stretch crosses texts, so a few texts at a time are enough to find them."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for a, b in steps(starts, STEP):
+        first, size, key = _stretches_in(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a], common)
+        found.append((first + starts[a], size, key))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def _stretches_in(data: np.ndarray, starts: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if len(data) < PASSAGE:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     least, width, window = byte_runs(data, GRAM), 1, PASSAGE - GRAM + 1
