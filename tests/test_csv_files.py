@@ -15,6 +15,19 @@ def test_values_come_back(spark, tmp_path):
     assert sorted(map(repr, read_csv(spark, str(tmp_path / "t"), df.schema).collect())) == sorted(map(repr, df.collect()))
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_tasks_share_a_large_file(spark, tmp_path, end):
+    (tmp_path / "a.csv").write_bytes(("text,number" + end + "".join(f'"say ""{i}"", twice",{i}{end}' for i in range(20_000))).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        df = read_csv(spark, str(tmp_path), spark.createDataFrame([], "text string, number long").schema)
+        assert df.rdd.getNumPartitions() > 4
+        assert sorted((r.number, r.text) for r in df.collect()) == [(i, f'say "{i}", twice') for i in range(20_000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_times_of_several_layouts(spark, tmp_path):
     texts = ["2025-11-02 01:00:00", "2025-11-02 01:00", "11/2/2025 1:00:00 AM", "soon", None]
     write_csv(spark.createDataFrame([(t, t) for t in texts], "wall string, instant string"), str(tmp_path / "t"))
