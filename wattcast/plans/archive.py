@@ -15,14 +15,15 @@ def conflicts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Area-hours (by UTC instant) reported on more than one line.
 
     Returns (report, losing_lines). Conflicting keys are found first with a
-    plain count, so the detailed comparison only touches conflicting lines.
+    plain count, so the detailed comparison only touches conflicting lines. Those
+    are kept, so that neither result reads the archive again.
     """
     rows = lines.filter(~F.col("load_area").isin(*SYSTEM_TOTAL_AREAS)).withColumn(
         "ts_utc", parse_instant("datetime_beginning_utc", ARCHIVE_TIME)
     )
     key = ["load_area", "ts_utc"]
     multi = rows.groupBy(*key).count().filter(F.col("count") > 1).drop("count")
-    hit = rows.join(multi, key, "left_semi")
+    hit = rows.join(multi, key, "left_semi").checkpoint()
     content = [c for c in lines.columns if c != "line_no"]
     pos = F.struct("source_file", "line_no")
     report = hit.groupBy(*key).agg(
